@@ -62,19 +62,24 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     )
 
 
+def fact_columns(star: StarSpec = TRIAL_STAR) -> list:
+    """The fact's columns as expressions over a staged row."""
+    return [
+        F.col(star.source_id).alias(star.fact_id),
+        date_key(star.date_column).alias("date_key"),
+        F.col(star.date_column),
+        *[hash_key(list(d.source_columns)).alias(d.key) for d in star.dimensions],
+        *[F.col(a) for a in star.fact_attributes],
+    ]
+
+
 def build_fact(stg: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
     """The fact: id, date key, date, one key per dimension and the fact's own attributes.
 
     A pure projection of staging: no join, one output row per staged row, and
     the fact's own attributes keep their NULLs.
     """
-    return stg.select(
-        F.col(star.source_id).alias(star.fact_id),
-        date_key(star.date_column).alias("date_key"),
-        F.col(star.date_column),
-        *[hash_key(list(d.source_columns)).alias(d.key) for d in star.dimensions],
-        *[F.col(a) for a in star.fact_attributes],
-    )
+    return stg.select(*fact_columns(star))
 
 
 def trial_view(stg: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
