@@ -25,37 +25,38 @@ TYPICAL = (0.03, 0.005, 0.01, 0.01, 0.2, 0.9, 0.01, 0.05)
 _KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>@^~=+_{}[]\\/", "!?", ".,;:", "\n")
 
 
+def _statistics(column: pa.Array) -> np.ndarray:
+    """The transformed statistics of each text, one row per text (null: empty)."""
+    kind = np.zeros(256, np.int64)
+    for number, letters in enumerate(_KINDS, 1):
+        kind[list(letters.encode())] = number
+    found = [np.empty((0, len(STATISTICS)))]
+    for part in slices(column):
+        n = len(part)
+        words = find_words(part)
+        hashes = hash_words(part, words)
+        text = np.repeat(np.arange(n), np.diff(part.offsets))
+        kinds = np.bincount(text * (len(_KINDS) + 1) + kind[part.data], minlength=n * (len(_KINDS) + 1)).reshape(n, -1)
+        count = words.counts
+        distinct = np.diff(distinct_per_text(hashes, words.first)[1])
+        runs, first = hash_runs(hashes, words, 3)
+        repeated = np.diff(first) - np.diff(distinct_per_text(runs, first)[1])
+        size = np.bincount(np.repeat(np.arange(n), count), words.sizes, n)
+        upper, digits, symbols, marks, commas, lines = kinds[:, 1:].T
+        shares = ((upper, size), (digits, size), (symbols, count), (marks, count), (commas, count), (distinct, count), (repeated, count), (lines, count))
+        smoothed = (np.log((k + EVIDENCE * t) / (of + EVIDENCE)) for (k, of), t in zip(shares, TYPICAL, strict=True))
+        found.append(np.stack([np.log1p(count), np.log((size + 5 * EVIDENCE) / (count + EVIDENCE)), *smoothed], 1))
+    return np.concatenate(found)
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id, held_out and ``features``, the transformed statistics of each whole text (null: empty)."""
+    """doc_id, held_out and ``features``, the transformed statistics of each whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = np.zeros(256, np.int64)
-        for number, letters in enumerate(_KINDS, 1):
-            kind[list(letters.encode())] = number
         for batch in batches:
-            for part in slices(batch.column(2)):
-                n = len(part)
-                words = find_words(part)
-                hashes = hash_words(part, words)
-                text = np.repeat(np.arange(n), np.diff(part.offsets))
-                kinds = np.bincount(text * (len(_KINDS) + 1) + kind[part.data], minlength=n * (len(_KINDS) + 1)).reshape(n, -1)
-                count = words.counts
-                distinct = np.diff(distinct_per_text(hashes, words.first)[1])
-                runs, first = hash_runs(hashes, words, 3)
-                repeated = np.diff(first) - np.diff(distinct_per_text(runs, first)[1])
-                size = np.bincount(np.repeat(np.arange(n), count), words.sizes, n)
-                upper, digits, symbols, marks, commas, lines = kinds[:, 1:].T
-                shares = ((upper, size), (digits, size), (symbols, count), (marks, count), (commas, count), (distinct, count), (repeated, count), (lines, count))
-                columns = [np.log1p(count), np.log((size + 5 * EVIDENCE) / (count + EVIDENCE)), *(np.log((k + EVIDENCE * t) / (of + EVIDENCE)) for (k, of), t in zip(shares, TYPICAL, strict=True))]
-                features = pa.array(np.stack(columns, 1).ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(part.first, n),
-                        batch.column(1).slice(part.first, n),
-                        pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(columns), pa.int32()), features),
-                    ],
-                    names=["doc_id", "held_out", "features"],
-                )
+            offsets = pa.array(np.arange(batch.num_rows + 1) * len(STATISTICS), pa.int32())
+            features = pa.ListArray.from_arrays(offsets, pa.array(_statistics(batch.column(2)).ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), features], names=["doc_id", "held_out", "features"])
 
     texts = documents.select(F.col("doc_id").cast("bigint"), "held_out", F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id bigint, held_out boolean, features array<double>")
@@ -98,31 +99,46 @@ def fit(labelled: DataFrame) -> Discriminant | None:
     return Discriminant(counts / counts.sum(), means, np.linalg.inv(roots), np.log(np.diagonal(roots, axis1=1, axis2=2)).sum(1))
 
 
-def classify(statistics: DataFrame, model: Discriminant | None) -> DataFrame:
-    """Add ``score``, the probability of label 1, and ``predicted``; 0.5 without a model."""
+def _scores(x: np.ndarray, model: Discriminant | None) -> np.ndarray:
+    """The probability of label 1 for each row of statistics; 0.5 without a model."""
+    if model is None:
+        return np.full(len(x), 0.5)
+    distances = ((((x - mean) @ factor.T) ** 2).sum(1) for mean, factor in zip(model.means, model.factors, strict=True))
+    bad, good = (np.log(p) - root - d / 2 for p, root, d in zip(model.priors, model.log_roots, distances, strict=True))
+    return 1 / (1 + np.exp(np.clip(bad - good, -500, 500)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column(2).flatten().to_numpy().reshape(batch.num_rows, -1)
-            score = np.full(batch.num_rows, 0.5)
-            if model and len(x):
-                density = [np.log(model.priors[k]) - model.log_roots[k] - 0.5 * (((x - model.means[k]) @ model.factors[k].T) ** 2).sum(1) for k in (0, 1)]
-                score = 1 / (1 + np.exp(np.clip(density[0] - density[1], -500, 500)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
-                names=["doc_id", "held_out", "score", "predicted"],
-            )
 
-    return statistics.mapInArrow(run, "doc_id bigint, held_out boolean, score double, predicted int")
+def _labelled(statistics: DataFrame, labels: DataFrame) -> DataFrame:
+    usable = labels.where("quality in (0, 1) and doc_id is not null")
+    return statistics.join(usable.groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label")), "doc_id")
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``documents`` (doc_id, held_out, text), learning from those not held out.
 
-    ``labels`` has doc_id and ``quality``.  A doc_id labelled more than once counts once, as 1 if at
-    least half of its labels are 1; null labels and ids don't count.  Repeated documents are scored
-    row by row.  Every row gets a score, empty and null texts included.
+    Returns doc_id, held_out, score (probability of label 1) and predicted (1 from 0.5 on).  ``labels``
+    has doc_id and ``quality``.  A doc_id labelled more than once counts once, as 1 if at least half of
+    its labels are 1; null labels and ids don't count.  Repeated documents are scored row by row.  Every
+    row gets a score, empty and null texts included; it is 0.5 unless both labels occur in training.
     """
     statistics = keep(text_statistics(documents))
-    once = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
-    return classify(statistics, fit(statistics.where("not held_out").join(once, "doc_id")))
+    model = fit(_labelled(statistics.where("not held_out"), labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = _scores(batch.column(2).flatten().to_numpy().reshape(-1, len(STATISTICS)), model)
+            columns = [batch.column(0), batch.column(1), pa.array(score), pa.array((score >= 0.5).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "score", "predicted"])
+
+    return statistics.mapInArrow(run, "doc_id bigint, held_out boolean, score double, predicted int")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with a score of at least 0.5, learning from all labels."""
+    model = fit(_labelled(text_statistics(documents.select("doc_id", "text", F.lit(False).alias("held_out"))), labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(_statistics(batch.column("text")), model) >= 0.5))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -23,17 +23,18 @@ MOST_REPEATED = 30  # per cent of words
 KEEP = 0.5
 STEPS = 25
 
-# For each rule: the measure, votes against a text above the first bound, votes for it up to the second.
+# For each rule: its measure, votes against a text above the first bound, votes for it up to the second.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.3, 0.1),
-    "symbol_words": (F.col("n_symbol_runs") / F.col("n_words"), 0.3, 0.1),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.4, 0.2),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.3, 0.15),
-    "repeated_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.5, 0.35),
+    "symbols": (lambda m: m["n_symbols"] / m["n_words"], 0.3, 0.1),
+    "symbol_words": (lambda m: m["n_symbol_runs"] / m["n_words"], 0.3, 0.1),
+    "capitals": (lambda m: m["n_capitals"] / m["word_chars"], 0.4, 0.2),
+    "repeated_words": (lambda m: m["n_repeat_words"] / m["n_words"], 0.3, 0.15),
+    "repeated_lines": (lambda m: m["n_dup_lines"] / m["n_lines"], 0.5, 0.35),
     # Long texts repeat more words, so distinct words are held against a square root beyond 100 words.
-    "few_distinct_words": (1 - F.col("n_distinct") / F.sqrt(F.col("n_words") * F.least("n_words", F.lit(100))), 0.7, 0.35),
-    "long_words": (F.col("word_chars") / F.col("n_words"), 15.0, 10.0),
+    "few_distinct_words": (lambda m: 1 - m["n_distinct"] / F.sqrt(m["n_words"] * F.least(m["n_words"], F.lit(100))), 0.7, 0.35),
+    "long_words": (lambda m: m["word_chars"] / m["n_words"], 15.0, 10.0),
 }
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _let(value: Column, use) -> Column:
@@ -67,61 +68,64 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, _let(_let(hashes, windows), count)).otherwise(0)
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """doc_id and the counts that the rules use, for every row; a null text counts as an empty one."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def measures(text: Column) -> Column:
+    """The counts that the rules use, as one struct; a null text counts as an empty one."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    words = F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
-    def counts(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("bigint").alias("n_words"),
-            F.char_length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-            F.size(F.array_distinct(words)).cast("bigint").alias("n_distinct"),
-            _repeated_words(words).cast("bigint").alias("n_repeat_words"),
-        )
+    def counts(words: Column, lines: Column) -> Column:
+        found = {
+            "n_words": F.size(words),
+            "word_chars": F.char_length(F.array_join(words, "")),
+            "n_distinct": F.size(F.array_distinct(words)),
+            "n_repeat_words": _repeated_words(words),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_symbol_runs": F.regexp_count(text, F.lit(f"{SYMBOLS}+")),
+            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        }
+        return F.struct(*(value.cast("bigint").alias(name) for name, value in found.items()))
 
-    def lines(full: Column) -> Column:
-        n = F.size(full)
-        return F.struct(n.cast("bigint").alias("n_lines"), (n - F.size(F.array_distinct(full))).cast("bigint").alias("n_dup_lines"))
+    return _let(words, lambda w: _let(lines, lambda full: counts(w, full)))
+
+
+def base_failed(m: Column, least_words: int) -> Column:
+    return (m["n_words"] < least_words) | (100 * m["n_repeat_words"] > MOST_REPEATED * m["n_words"])
 
-    words = F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
-    with_word = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    symbols, runs, capitals = (F.regexp_count(text, F.lit(x)).cast("bigint") for x in (SYMBOLS, f"{SYMBOLS}+", r"\p{Lu}"))
-    found = documents.select(
-        F.col("doc_id").cast("bigint"),
-        _let(words, counts).alias("w"),
-        _let(with_word, lines).alias("l"),
-        symbols.alias("n_symbols"),
-        runs.alias("n_symbol_runs"),
-        capitals.alias("n_capitals"),
-    )
-    return found.select("doc_id", "w.*", "l.*", "n_symbols", "n_symbol_runs", "n_capitals")
 
+def votes(m: Column) -> dict[str, Column]:
+    """Each rule's vote: -1 against, 1 for, 0 between the bounds or for a text without words."""
 
-def _vote(value: Column, against: float, for_: float) -> Column:
-    """-1 against, 1 for, 0 between the bounds or without a value."""
-    return F.when(value > against, -1).when(value <= for_, 1).otherwise(0)
+    def vote(value: Column, against: float, for_: float) -> Column:
+        return F.when(m["n_words"] == 0, 0).when(value > against, -1).when(value <= for_, 1).otherwise(0)
 
+    return {name: vote(value(m), against, for_) for name, (value, against, for_) in RULES.items()}
 
-def _posterior(votes: list[str], prior: float, rates: dict) -> Column:
+
+def _posterior(votes: dict[str, Column], prior: float, rates: dict) -> Column:
     """Probability that a text with these votes is good."""
     odds = F.lit(math.log(prior / (1 - prior)))
-    for name in votes:
+    for name, vote in votes.items():
         good, bad = rates[name]
         log_ratio = {v: math.log(good[v] / bad[v]) for v in (-1, 0, 1)}
-        odds += F.when(F.col(name) == -1, log_ratio[-1]).when(F.col(name) == 1, log_ratio[1]).otherwise(log_ratio[0])
+        odds += F.when(vote == -1, log_ratio[-1]).when(vote == 1, log_ratio[1]).otherwise(log_ratio[0])
     return 1 / (1 + F.exp(-odds))
 
 
-def estimate(votes: DataFrame, names: list[str], steps: int = STEPS) -> tuple[float, dict]:
+def estimate(patterns: DataFrame, steps: int = STEPS) -> tuple[float, dict]:
     """The share of good texts, and each rule's rates of votes on good and on bad texts.
 
-    ``votes`` has one row per pattern of votes and its count ``n``, at most 3 ** rules rows.
+    ``patterns`` has one row per pattern of votes and its count ``n``, at most 3 ** rules rows.
     """
+    names = list(RULES)
     # At first a single vote against a text outweighs the others: kinds of bad texts rarely overlap.
     prior = 0.8
     rates = {name: ({-1: 0.002, 0: 0.05, 1: 0.948}, {-1: 0.25, 0: 0.1, 1: 0.65}) for name in names}
     for _ in range(steps):
-        good = votes.withColumn("good", F.col("n") * _posterior(names, prior, rates)).withColumn("bad", F.col("n") - F.col("good"))
+        quality = _posterior({name: F.col(name) for name in names}, prior, rates)
+        good = patterns.withColumn("good", F.col("n") * quality).withColumn("bad", F.col("n") - F.col("good"))
         sums = [F.sum(F.when(F.col(name) == v, F.col(side)).otherwise(0.0)) for name in names for side in ("good", "bad") for v in (-1, 0, 1)]
         total_good, total_bad, *found = good.agg(F.sum("good"), F.sum("bad"), *sums).first()
         if total_good is None:
@@ -136,18 +140,27 @@ def estimate(votes: DataFrame, names: list[str], steps: int = STEPS) -> tuple[fl
     return prior, rates
 
 
-def judge(documents: DataFrame) -> DataFrame:
-    """Judge every row of ``documents`` (doc_id, text) and add the measures behind the verdict.
+def _learn(voted: DataFrame) -> tuple[float, dict]:
+    return estimate(keep(voted.where("not base_failed").groupBy(*RULES).agg(F.count("*").alias("n"))))
+
+
+def _voted(documents: DataFrame, least_words: int) -> DataFrame:
+    measured = documents.select(F.col("doc_id").cast("bigint"), measures(F.col("text")).alias("m"))
+    return keep(measured.select("doc_id", *(f"m.{name}" for name in COUNTS), base_failed(F.col("m"), least_words).alias("base_failed"), *(v.alias(k) for k, v in votes(F.col("m")).items())))
+
+
+def judge(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Judge every row of ``documents`` (doc_id, text) and add the counts behind the verdict.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
     quality (the posterior probability).  Empty and null texts have no words and fail the base rules.
     """
-    few, repeated = F.col("n_words") < LEAST_WORDS, 100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")
-    measured = measure(documents).withColumn("base_failed", few | repeated)
-    full = F.col("n_words") > 0
-    names = list(RULES)
-    voted = keep(measured.select("*", *(_vote(F.when(full, value), high, low).alias(name) for name, (value, high, low) in RULES.items())))
-    prior, rates = estimate(keep(voted.where(~F.col("base_failed")).groupBy(names).agg(F.count("*").alias("n"))), names)
-    quality = F.when(full, _posterior(names, prior, rates)).otherwise(0.0)
-    counts = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-    return voted.select(*counts, (~F.col("base_failed") & (quality >= KEEP)).alias("kept"), quality.alias("quality"))
+    voted = _voted(documents, least_words)
+    quality = _posterior({name: F.col(name) for name in RULES}, *_learn(voted))
+    return voted.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & (quality >= KEEP)).alias("kept"), quality.alias("quality"))
+
+
+def good_documents(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps, with all their columns."""
+    prior, rates = _learn(_voted(documents, least_words))
+    return documents.where(_let(measures(F.col("text")), lambda m: ~base_failed(m, least_words) & (_posterior(votes(m), prior, rates) >= KEEP)))

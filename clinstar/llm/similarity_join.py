@@ -196,3 +196,13 @@ def similar_documents(documents: DataFrame, words: int = 5, similarity: float =
     joined = full.select("doc_id", "n_shingles", "key", "key2").join(named, ["key", "key2"])
     empty = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return joined.select("doc_id", "n_shingles", "component_id").unionByName(empty)
+
+
+def one_of_each(documents: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The row with the smallest doc_id of each group of similar documents, with all its columns.
+
+    Of rows that repeat that doc_id, one stays.  Rows without doc_id can't be told apart and all stay.
+    """
+    found = similar_documents(documents, words, similarity)
+    first = found.where("doc_id = component_id").select("doc_id").distinct()
+    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(documents.where("doc_id is null")).select(documents.columns)
