@@ -7,7 +7,11 @@ dealt evenly to blocks; blocks are packed side by side, and each leaves only a f
 
 from __future__ import annotations
 
+import gc
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,54 +26,95 @@ from clinstar.sources.shared import keep
 SEQUENCE = 4096
 END_OF_TEXT = 1
 BLOCK = 100_000
-REMEMBERED = 400_000  # words whose ids a task keeps
+REMEMBERED = 700_000  # words whose ids a task keeps
+TEXTS = 1_000  # texts handled together
+
+
+class WordIds:
+    """Ids of words as bytes (little-endian unsigned 32-bit), each distinct word tokenised once.
+
+    The tokenizer splits letters from punctuation, so Latin words are looked up without the marks that
+    follow them.  Their letters need no normalising beyond lower case and go straight to its model.
+    """
+
+    _LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?#*$%&|]*)")
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
+        self.whole = Tokenizer.from_str(content)
+        self.pieces_of = self.whole.model.tokenize
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.parts: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {}
+
+    def _letters(self, word: str) -> bytes:
+        text = word if word.isascii() else self.as_bytes(word)[0][0]
+        return array("I", [piece.id for piece in self.pieces_of(text)]).tobytes()
+
+    def _other(self, word: str) -> bytes:
+        return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def of(self, texts: list[list[bytes]]) -> list[bytes]:
+        """The joined ids of each text, given as its words."""
+        gc.disable()  # millions of small objects, none in a cycle
+        try:
+            return self._of(texts)
+        finally:
+            gc.enable()
+
+    def _of(self, texts: list[list[bytes]]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.parts = {"": b""}
+        parts, latin = self.parts, self._LATIN.fullmatch
+        for word in set().union(*texts).difference(self.known):
+            text = word.decode()
+            found = latin(text)
+            letters, rest = (found[1].lower(), found[2]) if found else ("", text)
+            if letters not in parts:
+                parts[letters] = self._letters(letters)
+            if rest not in parts:
+                parts[rest] = self._other(rest)
+            self.known[word] = parts[letters] + parts[rest]
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``length`` ids, the end of text included.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file whose pieces never cross white space; its
-    content travels with the tasks.  Returns doc_id, piece, start, length, ids_crc32 and, if
-    ``with_ids``, ``ids``.  A null text is an empty one: its single piece is the end of text.
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file that drops white space, lower-cases, and
+    separates letters, digits and other characters; its content travels with the tasks.  Returns
+    doc_id, piece, start, length, ids_crc32 and, if ``with_ids``, ``ids``.  A null text is an empty
+    one: its single piece is the end of text.
     """
-    # Words repeat, so each distinct word is tokenised once and its ids are joined as bytes.
     content = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(content.value)
-        ids_of: dict[bytes, bytes] = {}
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
-        for batch in batches:
-            texts = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
-            if len(ids_of) > REMEMBERED:
-                ids_of.clear()
-            new = list(set().union(*texts).difference(ids_of))
-            for at in range(0, len(new), 20_000):
-                part = new[at : at + 20_000]
-                found = encoder.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-                ids_of.update(zip(part, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
+        words = WordIds(content.value)
+        end = array("I", [END_OF_TEXT]).tobytes()
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
             rows, pieces, starts, ids = [], [], [], []
-            for row, words in enumerate(texts):
-                whole = b"".join([*map(ids_of.__getitem__, words), end])
-                for piece, start in enumerate(range(0, len(whole), 4 * length)):
+            for row, text in enumerate(words.of([(text or "").encode().split() for text in batch.column(1).to_pylist()])):
+                text += end
+                for piece, start in enumerate(range(0, len(text), 4 * length)):
                     rows.append(row)
                     pieces.append(piece)
                     starts.append(start // 4)
-                    ids.append(whole[start : start + 4 * length])
+                    ids.append(text[start : start + 4 * length])
+            sizes = np.array([len(x) // 4 for x in ids], np.int64)
             columns = [
                 batch.column(0).take(pa.array(rows, pa.int64())),
                 pa.array(pieces, pa.int32()),
                 pa.array(starts, pa.int64()),
-                pa.array([len(x) // 4 for x in ids], pa.int64()),
+                pa.array(sizes),
                 pa.array([zlib.crc32(x) for x in ids], pa.int64()),
             ]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                values = np.frombuffer(b"".join(ids), "<i4")
-                cuts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-                columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values)))
+                cuts = np.concatenate([[0], np.cumsum(sizes)])
+                columns.append(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
