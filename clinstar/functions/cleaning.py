@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinstar.schema import COLUMN_NULL_TOKENS, NULL_TOKENS
 
 # An id converts when, without edge spaces, it is an optional sign and ASCII digits.
-_ID_PATTERN = r"^[+-]?[0-9]+$"
+_ID_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

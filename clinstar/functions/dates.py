@@ -13,28 +13,22 @@ from pyspark.sql import functions as F
 
 from clinstar.functions.cleaning import clean_value
 
-_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
-_MONTH = r"^[0-9]{4}-[0-9]{1,2}$"
-_YEAR = r"^[0-9]{4}$"
-# The date part of an accepted form, without any time suffix.
-_DATE_PART = r"^([0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?)"
+_DAY = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?=[T ]|\z)"
+_MONTH = r"\A[0-9]{4}-[0-9]{1,2}\z"
+_YEAR = r"\A[0-9]{4}\z"
+# The date part of an accepted form, without any time suffix; no match for any other form.
+_DATE_PART = f"{_DAY}|{_MONTH}|{_YEAR}"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _accepted(text: Column) -> Column:
-    return text.rlike("(?s)" + _DAY) | text.rlike(_MONTH) | text.rlike(_YEAR)
-
-
 def parse_start_date(c: str | Column, already_clean: bool = False) -> Column:
     """DATE from a raw or cleaned start-date text; NULL for placeholders and bad input."""
     text = _col(c) if already_clean else clean_value(_col(c), "start_date")
-    part = F.regexp_extract(text, _DATE_PART, 1)
-    # The form check guarantees ``part`` is yyyy[-m[m][-d[d]]]; the lenient cast
-    # completes partial dates and yields NULL for impossible ones.
-    return F.when(_accepted(text), F.try_to_date(part))
+    # The lenient conversion completes partial dates and yields NULL for impossible ones and for "".
+    return F.try_to_date(F.regexp_extract(text, _DATE_PART, 0))
 
 
 def date_form(c: str | Column) -> Column:
@@ -44,7 +38,7 @@ def date_form(c: str | Column) -> Column:
     return (
         F.when(text.isNull(), F.lit("missing"))
         .when(parsed.isNull(), F.lit("invalid"))
-        .when(text.rlike("(?s)" + _DAY), F.lit("day"))
+        .when(text.rlike(_DAY), F.lit("day"))
         .when(text.rlike(_MONTH), F.lit("month"))
         .otherwise(F.lit("year"))
     )

@@ -9,28 +9,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.functions import clean_value, parse_id, parse_start_date
 from clinstar.schema import CONTENT_COLUMNS, ID_COLUMN, staging_schema
 
 
+def content_digest(cols: Sequence[str]) -> Column:
+    """SHA-256 of several text columns; lengths and NULLs are encoded, so only equal rows agree."""
+    parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in cols]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def _one_per_content(raw: DataFrame, id_col: str, content: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The smallest id of each content; columns that nobody reads later don't enter the shuffle."""
+    grouped = raw.groupBy(*within, content_digest(content).alias("_content"))
+    return grouped.agg(F.min(id_col).alias(id_col), *[F.first(c).alias(c) for c in content]).drop("_content")
+
+
 def deduplicate_raw(
     raw: DataFrame, id_col: str = ID_COLUMN, content: Sequence[str] = CONTENT_COLUMNS
 ) -> DataFrame:
     """Keep one row per group of rows equal in every content column (NULL equals NULL).
 
     The survivor is the smallest id in the id column's own order, which for a
-    text id is code-point order (``'10'`` before ``'9'``).  A 64-bit hash of the
-    content leads the grouping key: it adds no meaning (the real columns still
-    decide equality) but gives the shuffle and the sort-based aggregation a
-    cheap, well-spread first key instead of a long text prefix.
+    text id is code-point order (``'10'`` before ``'9'``).  Rows are grouped by
+    a digest of their content, so a report moves only the digest and the
+    columns it needs.
     """
-    content = list(content)
-    digest = F.xxhash64(*[F.col(c) for c in content]).alias("_content_hash")
-    grouped = raw.groupBy(digest, *[F.col(c) for c in content]).agg(F.min(id_col).alias(id_col))
-    return grouped.select(id_col, *content)
+    return _one_per_content(raw, id_col, list(content)).select(id_col, *content)
 
 
 def normalize_values(df: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
@@ -60,8 +68,7 @@ def stage_batches(raw: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
     """
     batch_cols = list(batch_cols)
     content = list(CONTENT_COLUMNS)
-    digest = F.xxhash64(*[F.col(c) for c in batch_cols + content]).alias("_content_hash")
-    deduped = raw.groupBy(digest, *batch_cols, *content).agg(F.min(ID_COLUMN).alias(ID_COLUMN))
+    deduped = _one_per_content(raw, ID_COLUMN, content, within=batch_cols)
     staged = type_staging(normalize_values(deduped))
     return staged.select(
         *batch_cols, *[F.col(f.name).cast(f.dataType) for f in staging_schema().fields]

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from clinstar.sources.shared import keep
+
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -51,20 +52,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _norm(to_min.unionByName(self_to_min), "x", "y")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with the component's smallest node as its id.
 
     ``nodes``: column ``node`` (bigint); ``edges``: columns ``u``, ``v``.
     """
-    e = _norm(edges, "u", "v").checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+    e = keep(_norm(edges, "u", "v"))
+    while True:
+        nxt = keep(_small_star(_large_star(e)))
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every component is a star pointing at its smallest node.
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.select("node").distinct().join(labels, "node", "left").select(
@@ -93,8 +92,5 @@ def title_families(stg: DataFrame, id_col: str = "source_id", titles: Sequence[s
 
 def duplicate_title_families_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from clinstar.plans.reports import staging
-    from clinstar.sources.warehouse import shared_root
 
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/clinstar/checkpoints")
     return title_families(staging(spark, source_dir))

@@ -36,7 +36,7 @@ def _audit_columns(expected: Sequence[str]) -> list[Column]:
     duplicated = F.array_distinct(
         F.filter(non_empty, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1)
     )
-    empty_names = F.size(F.filter(F.slice(names, 2, 1_000_000), lambda x: x == ""))
+    empty_names = F.size(F.filter(F.slice(names, F.lit(2), F.size(names)), lambda x: x == ""))
     return [
         F.size(names).alias("header_columns"),
         F.array_sort(F.array_except(exp, names)).alias("missing"),
@@ -57,7 +57,7 @@ def header_audit(records: DataFrame, expected: Sequence[str] = RAW_COLUMNS) -> D
         & (F.size("unexpected") == 0)
         & (F.size("duplicated") == 0)
         & (F.col("empty_names") == 0)
-        & (F.element_at("clean_header", 1) == F.lit(ID_COLUMN))
+        & (F.get("clean_header", F.lit(0)) == F.lit(ID_COLUMN))
     )
     return audited.select(
         "file_name",
@@ -93,7 +93,7 @@ def _with_acceptance(records: DataFrame, expected: Sequence[str]) -> DataFrame:
         & (F.size("unexpected") == 0)
         & (F.size("duplicated") == 0)
         & (F.col("empty_names") == 0)
-        & (F.element_at("clean_header", 1) == F.lit(ID_COLUMN))
+        & (F.get("clean_header", F.lit(0)) == F.lit(ID_COLUMN))
     )
     return audited.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 

@@ -146,7 +146,9 @@ def outlier_date_lookup(
     d = F.col("start_date")
     picked = stg.where(
         F.col(ID_COLUMN).isNotNull() & ((d < F.to_date(F.lit(start))) | (d > F.to_date(F.lit(end))))
-    ).select(F.col(ID_COLUMN).alias("_id"), "start_date")
+    )
+    # Ids such as '0123' and '123' convert alike; the earliest date then stands for the id.
+    picked = picked.groupBy(F.col(ID_COLUMN).alias("_id")).agg(F.min("start_date").alias("start_date"))
     rawk = raw.select(
         F.col(ID_COLUMN).alias("source_id"),
         F.col("start_date").alias("raw_start_date"),
@@ -165,7 +167,9 @@ def preview(stg: DataFrame, n: int = 10, col: str = ID_COLUMN) -> DataFrame:
 
 
 def _fold(c: str):
-    return F.trim(F.regexp_replace(F.lower(F.col(c)), r"(?U)\s+", " "))
+    # lower() maps these two capitals by context or to two letters; simple case mapping doesn't.
+    simple = F.lower(F.translate(F.col(c), "İΣ", "iσ"))
+    return F.trim(F.regexp_replace(simple, r"(?U)\s+", " "))
 
 
 def case_folded_cardinality(stg: DataFrame, cols: Sequence[str] = TEXT_CONTENT_COLUMNS) -> DataFrame:

@@ -219,3 +219,24 @@ def organization_profile(view: DataFrame) -> DataFrame:
         )
         .orderBy(org)
     )
+
+
+def condition_intervention_pairs(stg: DataFrame) -> DataFrame:
+    """Trials per single condition and single intervention, with each one's own total.
+
+    Lists are split at ``|`` and at a comma with a space; an entry repeated within a trial counts once.
+    """
+
+    def entries(c: str) -> Column:
+        return F.array_distinct(F.filter(F.transform(F.split(c, r"\||, "), lambda x: F.trim(x)), lambda x: x != ""))
+
+    lists = stg.select(entries("conditions").alias("c"), entries("interventions").alias("i"))
+    conditions = lists.select(F.explode("c").alias("condition")).groupBy("condition").agg(F.count("*").alias("condition_trials"))
+    interventions = lists.select(F.explode("i").alias("intervention")).groupBy("intervention").agg(
+        F.count("*").alias("intervention_trials")
+    )
+    pairs = lists.select(F.explode("c").alias("condition"), "i").select("condition", F.explode("i").alias("intervention"))
+    pairs = pairs.groupBy("condition", "intervention").agg(F.count("*").alias("trials"))
+    return pairs.join(conditions, "condition").join(interventions, "intervention").select(
+        "condition", "intervention", "trials", "condition_trials", "intervention_trials"
+    )

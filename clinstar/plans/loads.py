@@ -11,6 +11,7 @@ the written tables, not recomputed from the plan.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from clinstar.operators import cleaning, ingest, star
 from clinstar.schema import TRIAL_STAR, calendar_schema, dimension_schema, fact_schema, raw_schema, staging_schema
 from clinstar.sources.csv_text import split_records
 from clinstar.sources.registry import read_export_files, read_trial_export
-from clinstar.sources.warehouse import Warehouse, job_root
+from clinstar.sources.shared import keep
+from clinstar.sources.warehouse import Warehouse, describe_columns, job_root
 
 
 def _warehouse(spark: SparkSession, job: str, source_dir: str, root: str | None) -> Warehouse:
@@ -82,6 +84,71 @@ def stage_trials(spark: SparkSession, source_dir: str, root: str | None = None)
     return wh.read("stg", TRIAL_STAR.staging_name)
 
 
+def _stored_dimension(spark: SparkSession, source_dir: str, short_name: str, root: str | None) -> DataFrame:
+    """Replace one dimension table from the raw export and return it as read back."""
+    spec = TRIAL_STAR.dimension(short_name)
+    wh = _warehouse(spark, spec.name, source_dir, root)
+    wh.create_layers()
+    rows = star.build_dimension(cleaning.stage_trials(read_trial_export(spark, source_dir)), spec)
+    wh.load_typed(rows, "core", spec.name, dimension_schema(spec))
+    wh.register("core", spec.name)
+    return wh.read("core", spec.name)
+
+
+def dim_organization(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stored_dimension(spark, source_dir, "organization", root)
+
+
+def dim_condition(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stored_dimension(spark, source_dir, "condition", root)
+
+
+def dim_intervention(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stored_dimension(spark, source_dir, "intervention", root)
+
+
+def dim_study(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _stored_dimension(spark, source_dir, "study", root)
+
+
+def fact_trials(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the star, dimensions before the fact, and return the fact as read back."""
+    wh = _warehouse(spark, "fact_trials", source_dir, root)
+    load_star(spark, wh, cleaning.stage_trials(read_trial_export(spark, source_dir)))
+    return wh.read("core", TRIAL_STAR.fact_name)
+
+
+def trial_calendar(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the calendar table and return each of its days with the number of trials that start then."""
+    wh = _warehouse(spark, "trial_calendar", source_dir, root)
+    wh.create_layers()
+    wh.load_typed(star.dim_date(spark), "core", TRIAL_STAR.calendar_name, calendar_schema())
+    wh.register("core", TRIAL_STAR.calendar_name)
+    fact = star.build_fact(cleaning.stage_trials(read_trial_export(spark, source_dir)))
+    days = fact.where("date_key is not null").groupBy("date_key").agg(F.count("*").alias("trials"))
+    calendar = wh.read("core", TRIAL_STAR.calendar_name)
+    return calendar.join(days, "date_key", "left").select(
+        *calendar.columns, F.coalesce("trials", F.lit(0)).cast("bigint").alias("trials")
+    ).orderBy("date_key")
+
+
+def layer_columns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every column of every layer table after a full load: place, type and number of NULLs."""
+    wh = _warehouse(spark, "layer_columns", source_dir, root)
+    tables = {"raw_trials": read_trial_export(spark, source_dir).select(*raw_schema().names)}
+    for layer, name in load_star(spark, wh, cleaning.stage_trials(tables["raw_trials"])):
+        tables[name] = wh.read(layer, name)
+    parts = []
+    for name, table in tables.items():
+        nulls = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
+        described = [
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col(c).alias("nulls"))
+            for i, (c, kind) in enumerate(describe_columns(table), 1)
+        ]
+        parts.append(nulls.select(F.lit(name).alias("table_name"), F.explode(F.array(*described)).alias("c")).select("table_name", "c.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole star from the raw export, replacing earlier contents; rows per written table."""
     wh = _warehouse(spark, "build_star", source_dir, root)
@@ -149,7 +216,7 @@ def malformed_export_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_files(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
     """Parse landed files into the raw table and the quarantine, replacing both."""
-    records = split_records(files)
+    records = keep(split_records(files))
     wh.create_layers()
     wh.overwrite(ingest.raw_rows(records), "raw", "raw_trials")
     wh.overwrite(ingest.quarantined_records(records), "raw", "quarantine_records")

@@ -99,24 +99,8 @@ def case_folded_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- star members -----------------------------------------------------------------
 
-def dim_organization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("organization"))
-
-
-def dim_condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("condition"))
-
-
-def dim_intervention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("intervention"))
-
-
-def dim_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("study"))
-
-
-def fact_trials(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.build_fact(staging(spark, source_dir))
+def condition_intervention_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.condition_intervention_pairs(staging(spark, source_dir))
 
 
 def trial_business_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,15 +199,15 @@ def top_conditions(spark: SparkSession, source_dir: str, k: int = 10) -> DataFra
 
 
 def distinct_short_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.distinct_values(dim_study(spark, source_dir), "study_short_title")
+    return reports.distinct_values(star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("study")), "study_short_title")
 
 
 def distinct_official_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.distinct_values(dim_study(spark, source_dir), "study_official_title")
+    return reports.distinct_values(star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("study")), "study_official_title")
 
 
 def distinct_organization_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.distinct_values(dim_organization(spark, source_dir), "organization_full_name")
+    return reports.distinct_values(star.build_dimension(staging(spark, source_dir), TRIAL_STAR.dimension("organization")), "organization_full_name")
 
 
 def organization_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinstar.operators import cleaning, star, updates
 from clinstar.schema import FACT_COLUMNS, TRIAL_STAR, UPDATE_META_COLUMNS
-from clinstar.sources.registry import read_trial_export, read_trial_update
+from clinstar.sources.registry import read_trial_export, read_trial_update, table_version
 from clinstar.sources.warehouse import Warehouse, job_root
 
 INITIAL_LOAD = -1
@@ -48,9 +48,6 @@ class IncrementalStar:
         self.spark = spark
         self.wh = Warehouse(spark, root)
 
-    def _table(self, name: str) -> str:
-        return name
-
     def initialized(self) -> bool:
         return self.wh.exists("core", "_initial_done")
 
@@ -64,14 +61,12 @@ class IncrementalStar:
             self.wh.overwrite(dim, "core", d.name, partition_by=["load_batch"])
         fact = star.build_fact(stg).withColumn("load_batch", F.lit(INITIAL_LOAD).cast("bigint"))
         self.wh.overwrite(fact, "core", TRIAL_STAR.fact_name, partition_by=["load_batch"])
-        log = self.spark.createDataFrame([], "batch_no bigint, applied_as bigint")
-        self.wh.overwrite(log, "core", "applied_batches")
         self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
             self.wh.path("core", "_initial_done")
         )
 
     def applied(self) -> DataFrame:
-        return self.wh.read("core", "applied_batches")
+        return self.wh.read("core", "applied_batches", "applied_as bigint, batch_no bigint")
 
     def _committed(self, df: DataFrame) -> DataFrame:
         logged = self.applied().select(F.col("batch_no").alias("load_batch"))
@@ -97,13 +92,14 @@ class IncrementalStar:
             self.wh.overwrite_partitions(rows, "core", name, ["load_batch"])
         self.wh.overwrite_partitions(new_fact, "core", TRIAL_STAR.fact_name, ["load_batch"])
         done = pending.select("batch_no").distinct().withColumn("applied_as", F.col("batch_no"))
-        self.wh.overwrite(self.applied().unionByName(done).distinct().checkpoint(), "core", "applied_batches")
+        # One partition per batch: a stop during this write never touches what was logged before.
+        self.wh.overwrite_partitions(done, "core", "applied_batches", ["batch_no"])
 
 
 def _root(spark: SparkSession, job: str, source_dir: str, root: str | None) -> str:
-    if root is not None:
-        return root
-    return job_root(spark, job, hashlib.sha1(source_dir.encode()).hexdigest()[:10])
+    """The job's folder for the export as it is now; a replaced export starts a new star."""
+    root = root or job_root(spark, job, hashlib.sha1(source_dir.encode()).hexdigest()[:10])
+    return f"{root}/{table_version(spark, source_dir, 'trial_export')}"
 
 
 def incremental_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

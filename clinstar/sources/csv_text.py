@@ -6,13 +6,16 @@ Arrow batches (``mapInPandas``); Spark distributes the files and everything
 after the split -- header checks, column matching, typing -- is built-in
 expressions.  Rules: comma separator, ``"`` quoting with doubled quotes inside,
 records ending at LF or CRLF outside quotes, blank lines skipped, and an empty
-field (quoted or not) read as NULL.
+field (quoted or not) read as NULL.  A lone CR is part of its field, fields may
+have any length, and an empty file has an empty header.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,37 +29,28 @@ RECORD_SCHEMA = (
 
 
 def _records(text: str) -> list[list[str | None]]:
-    rows = []
-    for rec in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False):
-        if not rec:
-            continue
-        rows.append([v if v != "" else None for v in rec])
-    return rows
+    csv.field_size_limit(sys.maxsize)
+    # csv ends records at a lone CR too, so a character that the text doesn't use stands in for it.
+    mark = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+    text = re.sub("\r(?!\n)", mark, text)
+    records = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
+    return [[v.replace(mark, "\r") or None for v in record] for record in records if record]
 
 
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out_name, out_landed, out_no, out_header, out_fields = [], [], [], [], []
-        for name, landed, content in zip(pdf["file_name"], pdf["landed_at"], pdf["content"]):
-            recs = _records(content or "")
-            if not recs:
-                continue
-            header = ["" if v is None else v for v in recs[0]]
-            for no, rec in enumerate(recs):
-                out_name.append(name)
-                out_landed.append(landed)
-                out_no.append(no)
-                out_header.append(header)
-                out_fields.append(rec)
-        yield pd.DataFrame(
-            {
-                "file_name": out_name,
-                "landed_at": pd.Series(out_landed, dtype="datetime64[us]"),
-                "record_no": pd.Series(out_no, dtype="int64"),
-                "header": out_header,
-                "fields": out_fields,
-            }
-        )
+    for files in batches:
+        for name, landed, content in zip(files["file_name"], files["landed_at"], files["content"], strict=True):
+            records = _records(content or "") or [[]]
+            header = [v or "" for v in records[0]]
+            yield pd.DataFrame(
+                {
+                    "file_name": name,
+                    "landed_at": pd.Series([landed] * len(records), dtype="datetime64[us]"),
+                    "record_no": range(len(records)),
+                    "header": [header] * len(records),
+                    "fields": records,
+                }
+            )
 
 
 def split_records(files: DataFrame) -> DataFrame:

@@ -2,41 +2,27 @@
 
 Tables live under one root folder, one sub-folder per layer and table, and are
 registered in the session catalog as external tables of their layer's schema.
-The root defaults to a folder under the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``), falling back to the SQL warehouse directory.  All
+The root defaults to a folder under the cluster's shared folder
+(``spark.checkpoint.dir``).  All
 writes replace whole tables or whole partitions, so a job that is retried after
 a failure leaves the same files as one uninterrupted run.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-LAYERS: tuple[str, ...] = ("raw", "stg", "core", "sandbox")
-
+from clinstar.sources.shared import shared_folder
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job output: ``spark.checkpoint.dir``, else the warehouse."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+LAYERS: tuple[str, ...] = ("raw", "stg", "core", "sandbox")
 
 
 def job_root(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A folder for one job's tables under the shared root."""
-    return f"{shared_root(spark)}/clinstar/{job}" + (f"/{run_id}" if run_id else "")
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
+    """A folder for one job's tables under the cluster's shared folder."""
+    return f"{shared_folder(spark)}/clinstar/{job}" + (f"/{run_id}" if run_id else "")
 
 
 class Warehouse:
@@ -78,15 +64,21 @@ class Warehouse:
         self.register(layer, table)
 
     def register(self, layer: str, table: str) -> None:
-        name = self.qualified(layer, table)
+        """Point the catalog's table at the folder just written, whichever folder it named before."""
+        name, path = self.qualified(layer, table), self.path(layer, table)
         if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, path=self.path(layer, table), source=self.fmt)
+            self.spark.catalog.createTable(name, path=path, source=self.fmt)
         else:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path.replace(chr(39), chr(92) + chr(39))}'")
             self.spark.catalog.refreshTable(name)
 
     # -- reads and writes ----------------------------------------------------
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+    def read(self, layer: str, table: str, schema: str | None = None) -> DataFrame:
+        """A table's rows; with a ``schema``, a folder without files yet is an empty table."""
+        if schema and not self.exists(layer, table):
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.format(self.fmt)
+        return (reader.schema(schema) if schema else reader).load(self.path(layer, table))
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
         """Replace a table's contents (empty, then reload)."""
@@ -122,14 +114,3 @@ class Warehouse:
 def describe_columns(df: DataFrame) -> list[tuple[str, str]]:
     """Column names and types in order."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for paths handed to Python file APIs in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

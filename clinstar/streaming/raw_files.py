@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinstar.operators import ingest
 from clinstar.schema import RAW_COLUMNS
 from clinstar.sources.csv_text import split_records
+from clinstar.sources.shared import keep
 from clinstar.sources.warehouse import Warehouse
 from clinstar.streaming.common import run_available, stable_root, stream_table
 
@@ -26,11 +27,13 @@ class RawFileIngest:
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, files: DataFrame, batch_id: int) -> None:
-        records = split_records(files).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
+        records = keep(split_records(files)).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
         rows = ingest.raw_rows(records, keep=["landed_at", "ingest_batch"])
         self.wh.overwrite_partitions(rows, "raw", "raw_trials", ["ingest_batch"])
         bad_records = ingest.quarantined_records(records).withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
         self.wh.overwrite_partitions(bad_records, "raw", "quarantine_records", ["ingest_batch"])
+        bad_files = ingest.header_audit(records).where("not accepted").withColumn("ingest_batch", F.lit(batch_id).cast("bigint"))
+        self.wh.overwrite_partitions(bad_files, "raw", "quarantine_files", ["ingest_batch"])
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), self.checkpoint)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from clinstar.operators import cleaning
 from clinstar.schema import UPDATE_META_COLUMNS
+from clinstar.sources.shared import keep
 from clinstar.sources.warehouse import Warehouse
 from clinstar.streaming.common import run_available, stable_root, stream_table
 
 WATERMARK_DELAY_DAYS = 3
 
-LEDGER_SCHEMA = "batch_no bigint, exported_at timestamp_ntz, landed_at timestamp_ntz, dropped boolean"
+LEDGER_SCHEMA = "exported_at timestamp_ntz, landed_at timestamp_ntz, dropped boolean, batch_no bigint"
 
 
 def week_start(ts: str):
@@ -38,9 +39,7 @@ class WeeklyStatusCounts:
         self.delay_days = delay_days
 
     def ledger(self) -> DataFrame:
-        if not self.wh.exists("core", "batch_ledger"):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.wh.read("core", "batch_ledger")
+        return self.wh.read("core", "batch_ledger", LEDGER_SCHEMA).select(*UPDATE_META_COLUMNS, "dropped")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         seen = self.ledger()
@@ -56,14 +55,16 @@ class WeeklyStatusCounts:
             F.coalesce(
                 F.col("exported_at") < F.col("_wm") - F.expr(f"INTERVAL {self.delay_days} DAYS"), F.lit(False)
             ).alias("dropped"),
-        ).checkpoint()
+        )
+        judged = keep(judged)
         kept = rows.join(judged.where(~F.col("dropped")).select("batch_no"), "batch_no", "left_semi")
         staged = cleaning.stage_batches(kept, UPDATE_META_COLUMNS)
         counts = staged.groupBy("batch_no", week_start("exported_at").alias("week_start"), "overall_status").agg(
             F.count(F.lit(1)).alias("rows")
         )
         self.wh.overwrite_partitions(counts, "core", "status_counts", ["batch_no"])
-        self.wh.overwrite(seen.unionByName(judged).distinct().checkpoint(), "core", "batch_ledger")
+        # One partition per batch: a stop during this write never touches what was judged before.
+        self.wh.overwrite_partitions(judged, "core", "batch_ledger", ["batch_no"])
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), self.checkpoint)
@@ -86,8 +87,6 @@ class WeeklyStatusCounts:
 def stream_weekly_status_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run the weekly status counts over the update stream; the counts after every landed batch."""
     root = stable_root(spark, "stream_weekly_status_counts", source_dir, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/_rdd_checkpoints")
     job = WeeklyStatusCounts(spark, root)
     job.run(stream_table(spark, source_dir, "trial_update"))
     return job.result()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clinstar.plans import loads
 from clinstar.plans import reports as jobs
 from clinstar.plans import reports_sql as sql
 from tests.oracle import duckdb_rows, same_rows, spark_rows
@@ -23,11 +24,12 @@ CASES = [
     "report_request_counts", "report_request_year_trends", "audit_unique_keys", "audit_not_null",
     "audit_orphans", "hash_key_collisions",
 ]
+STORED = {"dim_organization", "dim_condition", "dim_intervention", "dim_study", "fact_trials"}
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_job_matches_reference_sql(spark, sf_dir, name):
-    df = getattr(jobs, name)(spark, sf_dir)
+    df = getattr(loads if name in STORED else jobs, name)(spark, sf_dir)
     expected = duckdb_rows(getattr(sql, name.upper() + "_SQL"), sf_dir)
     ok, why = same_rows(spark_rows(df), expected)
     assert ok, why
