@@ -61,6 +61,7 @@ def read_pieces(model: str) -> Pieces:
 def stream_encode(characters: Iterable[str], pieces: Pieces) -> Iterator[int]:
     """Yield the ids of the cheapest cut of a character stream, each as soon as it is certain."""
     costs, longest = pieces.costs, pieces.longest
+    check_at = 2 * longest  # paths through a long run of one character may never meet, so checks get rarer
     window = ""  # characters since the last final boundary
     best = [0.0]  # cheapest cost up to each boundary of the window
     last: list[tuple[int, list[int]]] = [(0, [])]  # where the last piece on that path starts, and its ids
@@ -77,7 +78,7 @@ def stream_encode(characters: Iterable[str], pieces: Pieces) -> Iterator[int]:
             cost = best[end - 1] + BYTE_COST * len(ids)
         best.append(cost)
         last.append((start, ids))
-        if end >= 2 * longest:
+        if end >= check_at:
             # Later pieces start at one of the last boundaries; follow their paths back until they meet.
             open_paths = set(range(end - longest + 1, end + 1))
             while len(open_paths) > 1:
@@ -89,6 +90,7 @@ def stream_encode(characters: Iterable[str], pieces: Pieces) -> Iterator[int]:
                 yield from _path(last, boundary)
                 window, best = window[boundary:], best[boundary:]
                 last = [(0, []), *((start - boundary, ids) for start, ids in last[boundary + 1 :])]
+            check_at = 2 * max(longest, len(window))
     yield from _path(last, len(window))
 
 
