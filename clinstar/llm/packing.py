@@ -123,7 +123,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENC
 
 
 def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence number and an offset for each length, longest first, by the sum-of-squares rule."""
+    """A sequence number and an offset for each length, longest first, by the sum-of-squares rule.
+
+    A new sequence is opened only where no open one has room.
+    """
     open_at: list[list[int]] = [[] for _ in range(capacity + 1)]
     count = np.zeros(capacity + 1)
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
@@ -135,8 +138,7 @@ def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
         if size < capacity:
             change[0] -= 0.5  # a full sequence isn't open any more
         best = int(np.argmin(change)) if size < capacity else 0
-        fresh = count[capacity - size] + 0.5 if size < capacity else 0
-        if size < capacity and change[best] <= fresh:
+        if size < capacity and np.isfinite(change[best]):
             free = size + best
             number = open_at[free].pop()
             count[free] -= 1
