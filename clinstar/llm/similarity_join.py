@@ -5,8 +5,8 @@
    pair at the threshold is missed with a probability below 1e-7.
 3. Shingles are ordered from rare to common.  Two similar sets share one of their rarest shingles
    (the short inverted lists), so chains over those lists split the sets into neighbourhoods.
-4. Inside a neighbourhood a T-occurrence search (DivideSkip) merges each set's short inverted lists
-   with a heap, looks its long lists up by binary search, and keeps partners that reach the overlap.
+4. Inside a neighbourhood a T-occurrence search (DivideSkip) merges each set's short inverted lists,
+   looks its long lists up by binary search, and keeps partners that reach the overlap.
 
 Large neighbourhoods are cut into blocks and searched for every pair of blocks, so no task ever holds
 more than two blocks.  Hashes have 64 bits, and sets are told apart by 128 bits.
@@ -14,13 +14,11 @@ more than two blocks.  Hashes have 64 bits, and sets are told apart by 128 bits.
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import bisect_left
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -87,42 +85,46 @@ def _shingle_sets(df: DataFrame, words: int, bands: int = 0) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def _probe(lists: list, others: np.ndarray, sets: int) -> np.ndarray:
+    """How many of the sorted ``lists`` hold each of ``others``, by binary search; numbers are below ``sets``."""
+    if not lists:
+        return np.zeros(len(others), np.int64)
+    own = np.arange(len(lists)) * sets  # sets the lists apart, so that one search serves all
+    joined = np.concatenate(lists) + np.repeat(own, [len(numbers) for numbers in lists])
+    wanted = own[:, None] + others
+    at = np.minimum(np.searchsorted(joined, wanted), len(joined) - 1)
+    return (joined[at] == wanted).sum(0)
+
+
 def similar_sets(sizes: list[int], lists: list[list[int]], similarity: Fraction) -> list[tuple[int, int]]:
     """Links that connect all similar sets, found by T-occurrence search.
 
     Sets come in ascending order of ``sizes``, the number of all their shingles; ``lists`` has those
     that may be shared.  Sets already connected aren't linked again, so there are fewer links than sets.
     """
-    index: dict[int, list[int]] = defaultdict(list)
-    parent = list(range(len(sizes)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
+    p, q = similarity.numerator, similarity.denominator
+    index: dict[int, array] = defaultdict(lambda: array("q"))
+    all_sizes, group = np.array(sizes, np.int64), np.arange(len(sizes))
     links = []
     for query, (size, own) in enumerate(zip(sizes, lists, strict=True)):
-        least = math.ceil(similarity * size)
+        least = -(-p * size // q)
         found = sorted((index[s] for s in own if s in index), key=len)
         if len(found) >= least:
             # Long lists are worth probing rather than merging; this many is DivideSkip's estimate.
             long = min(least - 1, int(least / (0.0085 * math.log(len(found[-1]) + 1) + 1)))
             short, probed = found[: len(found) - long], found[len(found) - long :]
-            for other, hits in groupby(heapq.merge(*short)):
-                count = sum(1 for _ in hits)
-                if count < least - long or root(other) == root(query):
-                    continue
-                need = math.ceil(similarity * (size + sizes[other]) / (1 + similarity))
-                for left, postings in zip(range(len(probed), 0, -1), probed, strict=True):
-                    if count >= need or count + left < need:
-                        break
-                    at = bisect_left(postings, other)
-                    count += at < len(postings) and postings[at] == other
-                if count >= need:
-                    parent[root(query)] = root(other)
-                    links.append((query, other))
+            others, counts = np.unique(np.concatenate(short), return_counts=True)
+            need = -(-p * (size + all_sizes[others]) // (p + q))
+            order = np.argsort(-counts, kind="stable")
+            order = order[counts[order] >= need[order] - long]
+            # The most alike first: in a group of near copies it connects the set with all others.
+            for part in (order[:1], order[1:]):
+                part = part[group[others[part]] != group[query]]
+                if len(part):
+                    for other in others[part[counts[part] + _probe(probed, others[part], len(sizes)) >= need[part]]].tolist():
+                        if group[other] != group[query]:
+                            links.append((query, other))
+                            group[group == group[other]] = group[query]
         for s in own:
             index[s].append(query)
     return links
