@@ -21,6 +21,7 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of words
 KEEP = 0.5
+ANCHOR = 20  # the first guess of all rates counts like so many texts, which steadies small corpora
 STEPS = 25
 
 # For each rule: its measure, votes against a text above the first bound, votes for it up to the second.
@@ -121,8 +122,8 @@ def estimate(patterns: DataFrame, steps: int = STEPS) -> tuple[float, dict]:
     """
     names = list(RULES)
     # At first a single vote against a text outweighs the others: kinds of bad texts rarely overlap.
-    prior = 0.8
-    rates = {name: ({-1: 0.002, 0: 0.05, 1: 0.948}, {-1: 0.25, 0: 0.1, 1: 0.65}) for name in names}
+    first, guess = 0.8, ({-1: 0.002, 0: 0.05, 1: 0.948}, {-1: 0.25, 0: 0.1, 1: 0.65})
+    prior, rates = first, {name: guess for name in names}
     for _ in range(steps):
         quality = _posterior({name: F.col(name) for name in names}, prior, rates)
         good = patterns.withColumn("good", F.col("n") * quality).withColumn("bad", F.col("n") - F.col("good"))
@@ -131,10 +132,10 @@ def estimate(patterns: DataFrame, steps: int = STEPS) -> tuple[float, dict]:
         if total_good is None:
             break
         before = prior
-        prior = (total_good + 1) / (total_good + total_bad + 2)
+        prior = (total_good + 1 + ANCHOR * first) / (total_good + total_bad + 2 + ANCHOR)
         values = iter(found)
         # One vote each way is added, so that no rule ever becomes certain.
-        rates = {name: tuple({v: (next(values) + 1) / (total + 3) for v in (-1, 0, 1)} for total in (total_good, total_bad)) for name in names}
+        rates = {name: tuple({v: (next(values) + 1 + ANCHOR * own[v]) / (total + 3 + ANCHOR) for v in (-1, 0, 1)} for total, own in zip((total_good, total_bad), guess, strict=True)) for name in names}
         if abs(prior - before) < 1e-6:
             break
     return prior, rates
