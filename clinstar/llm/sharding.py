@@ -1,47 +1,145 @@
 """Balanced shards by label propagation: linked documents move together, shard sizes stay even.
 
 Documents are linked by a shared group value, such as a hash of equal texts.  All start in shards by
-hash.  In each round every group asks for the shard that already holds most of its members, and members
-elsewhere move there while that shard has room for linked documents.  Documents without links then fill
-the shards to exactly even sizes.
+hash.  All members of a group are linked with each other, so they agree at once on the shard that holds
+most of them.  What is left is the balance.  Groups are admitted from large to small.  One that finds no
+room in its shard goes to another that holds it whole.  If there is none, two shards exchange groups to
+make room.  Only a group that still fits nowhere is cut, into as few shards as have room for it.  Documents
+without links then fill the shards to exactly even sizes.
 
-A group is handled as one *part* per starting shard, so a group with a large share of all rows is spread
-over as many tasks as there are shards.  A group larger than a shard fills it and stays in few others.
+Groups of equal size are alike, so the balance is planned from the number of groups of each size in each
+shard.  There are fewer different sizes than the square root of twice the number of documents.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.sources.shared import keep
 
-ROUNDS = 10
-STEPS = 1_024  # a shard's applicants are admitted in so many steps
-
-
-def _propagate(parts: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """Move ``parts`` (group, start, n, shard) between shards until no more move, or for ``ROUNDS`` rounds."""
-    by_group = Window.partitionBy("group").orderBy(F.desc("members"), F.xxhash64("group", "shard"))
-    for _ in range(ROUNDS):
-        used = parts.groupBy("shard").agg(F.sum("n").alias("used"))  # one row per shard
-        held = parts.groupBy("group", "shard").agg(F.sum("n").alias("members")).join(F.broadcast(used), "shard")
-        held = held.withColumn("rank", F.row_number().over(by_group))
-        # A group gathers in the shard that holds most of it and has room; what better shards hold stays.
-        best = F.min_by(F.struct(F.col("shard").alias("target"), F.col("rank").alias("best"), "used"), "rank")
-        target = held.where(F.col("used") < capacity).groupBy("group").agg(best.alias("t")).select("group", "t.*")
-        asked = parts.join(held.select("group", "shard", "rank"), ["group", "shard"]).join(target, "group", "left")
-        asked = asked.withColumns({"asks": F.coalesce(F.col("rank") > F.col("best"), F.lit(False)), "step": F.pmod(F.xxhash64("group"), F.lit(STEPS)) * shards + F.col("start")})
-        # At most STEPS rows per pair of shards, however many documents there are.
-        queue = asked.where("asks").groupBy("target", "step").agg(F.sum("n").alias("asking"), F.first("used").alias("used"))
-        admitted = queue.withColumn("total", F.sum("asking").over(Window.partitionBy("target").orderBy("step")))
-        admitted = admitted.where(F.col("total") + F.col("used") <= capacity).select("target", "step", F.lit(True).alias("room"))
-        moved = asked.join(admitted, ["target", "step"], "left").withColumn("go", F.col("asks") & F.coalesce("room", F.lit(False)))
-        moved = keep(moved.select("group", "start", "n", F.when(F.col("go"), F.col("target")).otherwise(F.col("shard")).alias("shard"), "go"))
-        parts = moved.drop("go")
-        if moved.where("go").isEmpty():
-            break
-    return parts
+
+def _exchange(held: list[dict[int, int]], room: list[int], n: int) -> bool:
+    """Exchange one group each between two shards so that one of them gets room for ``n`` rows, if any can."""
+    sizes = [np.array(sorted(size for size, groups in own.items() if groups)) for own in held]
+    for a in sorted(range(len(room)), key=lambda shard: -room[shard]):
+        for b in range(len(room)):
+            if a == b or room[a] + room[b] < n or not len(sizes[b]):
+                continue
+            # For each group of a, the largest of b that is smaller by what a lacks.
+            at = np.searchsorted(sizes[b], sizes[a] - (n - room[a]), "right") - 1
+            fits = np.flatnonzero((at >= 0) & (sizes[a] - sizes[b][at] <= room[b]))
+            if len(fits):
+                x, y = int(sizes[a][fits[0]]), int(sizes[b][at[fits[0]]])
+                for shard, out, into in ((a, x, y), (b, y, x)):
+                    held[shard][out] -= 1
+                    held[shard][into] = held[shard].get(into, 0) + 1
+                    room[shard] += out - into
+                return True
+    return False
+
+
+def balance(homes: dict[int, list[int]], room: list[int]) -> tuple[list[dict[int, int]], list[tuple[int, list[tuple[int, int]]]]]:
+    """Plan where groups go: ``homes`` has the groups of each size by the shard that they ask for.
+
+    Returns how many whole groups of each size every shard holds, and each cut group's size and pieces
+    (shard, rows).  ``room`` is the number of rows that each shard can take.
+    """
+    room, held, cut = list(room), [{} for _ in room], []
+    for n in sorted(homes, reverse=True):
+        left = 0
+        for shard, asking in enumerate(homes[n]):
+            held[shard][n] = min(asking, room[shard] // n)
+            room[shard] -= held[shard][n] * n
+            left += asking - held[shard][n]
+        while left:
+            fitting = [shard for shard, free in enumerate(room) if free >= n]
+            if fitting:
+                shard = min(fitting, key=room.__getitem__)
+                groups = min(left, room[shard] // n)
+                held[shard][n] += groups
+                room[shard] -= groups * n
+                left -= groups
+            elif not _exchange(held, room, n):
+                pieces, rest = [], n
+                while rest:
+                    fitting = [shard for shard, free in enumerate(room) if free >= rest]
+                    shard = min(fitting, key=room.__getitem__) if fitting else int(np.argmax(room))
+                    pieces.append((shard, min(rest, room[shard])))
+                    rest -= pieces[-1][1]
+                    room[shard] -= pieces[-1][1]
+                cut.append((n, pieces))
+                left -= 1
+    return held, cut
+
+
+def _moves(homes: dict[int, list[int]], held: list[dict[int, int]], cut: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple]:
+    """(home, n, first, end, shard, cut): where the groups ``first`` to ``end`` of a home and size go."""
+    cuts: dict[int, list[int]] = {}
+    for number, (n, _) in enumerate(cut):
+        cuts.setdefault(n, []).append(number)
+    moves = []
+    for n, asking in homes.items():
+        stay = [min(groups, own.get(n, 0)) for groups, own in zip(asking, held, strict=True)]
+        open_places = [[own.get(n, 0) - kept, shard, None] for shard, (own, kept) in enumerate(zip(held, stay, strict=True))]
+        open_places += [[1, None, number] for number in cuts.get(n, [])]
+        for home, groups in enumerate(asking):
+            at = stay[home]
+            if at:
+                moves.append((home, n, 0, at, home, None))
+            while at < groups:
+                places, shard, number = open_places[-1]
+                taken = min(places, groups - at)
+                if taken:
+                    moves.append((home, n, at, at + taken, shard, number))
+                at += taken
+                open_places[-1][0] -= taken
+                if not open_places[-1][0]:
+                    open_places.pop()
+    return moves
+
+
+def _numbered(rows: DataFrame, by: list[str], then: list) -> DataFrame:
+    """Add ``at``, each row's place among those with equal ``by``: sort, then count by partition."""
+    order = keep(rows.orderBy(*by, *then).withColumn("_at", F.monotonically_increasing_id()))
+    partition = F.shiftright("_at", 33)
+    sizes = order.groupBy(partition.alias("_part"), *by).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_part", *by, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_base"))
+    order = order.withColumn("_part", partition).join(bases, ["_part", *by])
+    return order.withColumn("at", F.col("_at") + F.col("_base")).drop("_part", "_at", "_base")
+
+
+def _gather(rows: DataFrame, shares: list[int]) -> DataFrame:
+    """Add ``_shard`` and ``_linked`` to ``rows`` (_row, _group, _start): linked rows gather, others stay."""
+    spark = rows.sparkSession
+    # A group is handled as one part per starting shard, so that no task has all rows of a large one.
+    parts = keep(rows.groupBy("_group", "_start").agg(F.count("*").alias("n")))
+    most = F.max_by("_start", F.struct("n", F.xxhash64("_group", "_start")))
+    groups = keep(parts.groupBy("_group").agg(F.sum("n").alias("n"), most.alias("home")).where("n > 1"))
+    homes: dict[int, list[int]] = {}
+    for home, n, count in groups.groupBy("home", "n").count().collect():
+        homes.setdefault(n, [0] * len(shares))[home] = count
+    held, cut = balance(homes, shares)
+    moves = spark.createDataFrame(_moves(homes, held, cut), "home int, n bigint, first bigint, end bigint, shard int, cut int")
+    placed = _numbered(groups, ["home", "n"], ["_group"]).join(F.broadcast(moves), ["home", "n"]).where("at >= first and at < end")
+    placed = parts.select("_group", "_start").join(placed.select("_group", "shard", "cut"), "_group")
+    rows = rows.join(placed, ["_group", "_start"], "left")
+    linked = F.col("shard").isNotNull() | F.col("cut").isNotNull()
+    rows = rows.select("_row", "_group", F.coalesce("shard", "_start").alias("_shard"), linked.alias("_linked"), "cut")
+    if not cut:
+        return rows.drop("cut")
+    pieces = []
+    for number, (_, own) in enumerate(cut):
+        ends = np.cumsum([n for _, n in own]).tolist()
+        pieces += [(number, end - n, end, shard) for (shard, n), end in zip(own, ends, strict=True)]
+    pieces = spark.createDataFrame(pieces, "cut int, first bigint, end bigint, piece int")
+    rows = keep(rows)
+    dealt = _numbered(rows.where("cut is not null").select("_row", "_group", "cut"), ["cut"], ["_row"])
+    dealt = dealt.join(F.broadcast(pieces), "cut").where("at >= first and at < end")
+    dealt = dealt.select("_row", "_group", F.col("piece").alias("_shard"), F.lit(True).alias("_linked"))
+    return rows.where("cut is null").drop("cut").unionByName(dealt)
 
 
 def even_shards(documents: DataFrame, group: list[str], shards: int) -> DataFrame:
@@ -54,29 +152,16 @@ def even_shards(documents: DataFrame, group: list[str], shards: int) -> DataFram
     rows = keep(documents.withColumns({"_row": F.monotonically_increasing_id(), "_group": key}))
     rows = rows.withColumn("_start", F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int"))
     total = rows.count()
-    parts = rows.groupBy(F.col("_group").alias("group"), F.col("_start").alias("start")).agg(F.count("*").alias("n"))
-    linked = parts.groupBy("group").agg(F.sum("n").alias("all")).where("all > 1").select("group")
-    parts = keep(parts.join(linked, "group").withColumn("shard", F.col("start")))
-    placed = _propagate(parts, shards, total // shards).select(
-        F.col("group").alias("_group"), F.col("start").alias("_start"), F.col("shard").alias("_moved")
-    )
-    rows = rows.join(placed, ["_group", "_start"], "left")
-    rows = rows.withColumns({"_linked": F.col("_moved").isNotNull(), "_shard": F.coalesce("_moved", "_start")})
-
-    # Number the rows of each shard, linked ones first: sort, then count by partition.
-    order = keep(rows.select("_row", "_shard", "_linked", "_group").orderBy("_shard", F.desc("_linked"), "_group", "_row").select("_row", "_shard", F.monotonically_increasing_id().alias("_at")))
-    partition = F.shiftright("_at", 33)
-    sizes = order.groupBy(partition.alias("_part"), "_shard").agg(F.count("*").alias("n"), F.min("_at").alias("first"))
-    before = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("_part", "_shard", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("_base"))
-    order = order.withColumn("_part", partition).join(bases, ["_part", "_shard"])
-    order = order.select("_row", "_shard", (F.col("_at") + F.col("_base")).alias("_slot"))
+    shares = [total // shards + (shard < total % shards) for shard in range(shards)]
+    # Number the rows of each shard, linked ones first.
+    order = _numbered(_gather(rows.select("_row", "_group", "_start"), shares), ["_shard"], [F.desc("_linked"), "_group", "_row"])
+    order = order.select("_row", "_shard", F.col("at").alias("_slot"))
 
     # Rows beyond a shard's even share move, in order, to the free slots of the others.
     counts = dict(order.groupBy("_shard").count().collect())
     spare, free, number = [], [], {"spare": 0, "free": 0}
-    for shard in range(shards):
-        held, share = counts.get(shard, 0), total // shards + (shard < total % shards)
+    for shard, share in enumerate(shares):
+        held = counts.get(shard, 0)
         if held > share:
             spare.append((shard, share, number["spare"]))
             number["spare"] += held - share

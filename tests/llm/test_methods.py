@@ -8,8 +8,9 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from clinstar.llm import jobs, packing, piece_encoding, similarity_join
+from clinstar.llm import jobs, packing, piece_encoding, sharding, similarity_join
 from clinstar.llm.class_model import exchange_classes
 from clinstar.llm.components import connected_components
 from clinstar.llm.words import find_words, slices
@@ -95,3 +96,18 @@ def test_shards_are_even_and_keep_groups(spark, sf_dir):
     assert len(sizes) == 40 and sizes["count"].max() - sizes["count"].min() <= 1
     assert (sizes["nunique"] == sizes["count"]).all() and (sizes["max"] + 1 == sizes["count"]).all()
     assert (rows.groupby(["text_crc32", "size"]).shard.nunique() == 1).all()
+
+
+def test_groups_are_cut_only_where_no_shard_can_hold_them(spark):
+    # Made up: a third of all rows is one group; the others are pairs, which leave no room to move alone.
+    third = F.when(F.col("id") < 2_000, -1).otherwise(F.floor(F.col("id") / 2))
+    for group, most in ((third, 14), (F.floor(F.col("id") / 2), 1)):
+        rows = sharding.even_shards(spark.range(6_000).withColumn("g", group), ["g"], 40).toPandas()
+        assert (rows.groupby("shard").slot.agg(["count", "nunique"]) == 150).all(axis=None)
+        spread = rows.groupby("g").shard.nunique().sort_values()
+        assert spread.iloc[-1] == most and spread.iloc[-2] == 1
+
+
+def test_full_shards_exchange_groups():
+    held, cut = sharding.balance({3: [1, 1], 2: [2, 1]}, [6, 6])
+    assert not cut and sorted([{n: k for n, k in own.items() if k} for own in held], key=str) == [{2: 3}, {3: 2}]
