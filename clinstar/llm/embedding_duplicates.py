@@ -2,8 +2,8 @@
 
 Vectors of length 1 at a small angle are close to each other.  Each table projects them on random
 directions, cuts every projection into cells of equal width, and buckets vectors that share all cells.
-Vectors that share a bucket in any table are compared exactly.  With ``CELLS`` directions and ``TABLES``
-tables, a pair at cosine 0.98 is missed about once in 4,000 times, and closer pairs less often.
+Vectors that share a bucket in any table are compared exactly.  There are as many tables as it takes to
+miss a pair at the wanted cosine with a probability below ``MISSED``; closer pairs are missed less often.
 
 Equal vectors count once until the end.  A bucket is compared in blocks by matrix products, which return
 a few numbers per vector, never one row per pair.
@@ -11,6 +11,7 @@ a few numbers per vector, never one row per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,23 @@ from clinstar.llm.components import connected_components
 from clinstar.llm.words import mix, signed
 from clinstar.sources.shared import keep
 
-TABLES, CELLS, WIDTH = 40, 20, 2.0
+CELLS, WIDTH = 20, 2.0
+MISSED = 1e-7
 SEED = 20_240
 BLOCK = 2_000
 
 
-def _buckets(vectors: DataFrame) -> DataFrame:
-    """Add ``keys``, the bucket of each vector in every table, to (id, label, vector)."""
+def table_count(similarity: float) -> int:
+    """Tables needed to miss a pair at cosine ``similarity`` with a probability below ``MISSED``."""
+    distance = math.sqrt(max(2 - 2 * similarity, 1e-12))
+    cells = WIDTH / distance
+    # The chance that two points at this distance share a cell in one random direction.
+    cell = math.erf(cells / math.sqrt(2)) - math.sqrt(2 / math.pi) / cells * -math.expm1(-(cells**2) / 2)
+    return math.ceil(math.log(MISSED) / math.log1p(-(cell**CELLS)))
+
+
+def _buckets(vectors: DataFrame, tables: int) -> DataFrame:
+    """The bucket of each vector of (id, label, vector) in every table: id and ``keys``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,19 +48,19 @@ def _buckets(vectors: DataFrame) -> DataFrame:
             values = batch.column(2).flatten().to_numpy().astype(float)
             starts = np.cumsum(sizes) - sizes
             labels = mix(batch.column(1).to_numpy().astype(np.int64).view(np.uint64))
-            keys = np.empty((batch.num_rows, TABLES), np.uint64)
+            keys = np.empty((batch.num_rows, tables), np.uint64)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 x = values[starts[rows][:, None] + np.arange(size)]
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 random = np.random.default_rng([SEED, int(size)])
-                directions, shifts = random.standard_normal((size, TABLES * CELLS)), random.random(TABLES * CELLS)
-                cells = np.floor(x @ directions / WIDTH + shifts).astype(np.int64).view(np.uint64).reshape(len(rows), TABLES, CELLS)
-                key = mix(labels[rows][:, None] + np.arange(TABLES, dtype=np.uint64)) + np.uint64(size)
+                directions, shifts = random.standard_normal((size, tables * CELLS)), random.random(tables * CELLS)
+                cells = np.floor(x @ directions / WIDTH + shifts).astype(np.int64).view(np.uint64).reshape(len(rows), tables, CELLS)
+                key = mix(labels[rows][:, None] + np.arange(tables, dtype=np.uint64)) + np.uint64(size)
                 for cell in range(CELLS):
                     key = mix(key) + cells[:, :, cell]
                 keys[rows] = mix(key)
-            offsets = pa.array(np.arange(batch.num_rows + 1) * TABLES, pa.int32())
+            offsets = pa.array(np.arange(batch.num_rows + 1) * tables, pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(signed(keys.ravel())))], names=["id", "keys"])
 
     return vectors.mapInArrow(run, "id bigint, keys array<bigint>")
@@ -119,7 +130,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     )
     distinct = keep(distinct)
     members = rows.select(F.col("row").alias("id"), "label", "vector").join(distinct.select("id", "copies"), "id")
-    keyed = keep(_buckets(members.select("id", "label", "vector")))
+    keyed = keep(_buckets(members.select("id", "label", "vector"), table_count(similarity)))
 
     placed = keyed.select("id", F.explode("keys").alias("bucket"))
     busy = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinstar.llm import jobs, packing, piece_encoding, sharding, similarity_join
+from clinstar.llm import embedding_duplicates, jobs, packing, piece_encoding, sharding, similarity_join
 from clinstar.llm.class_model import exchange_classes
 from clinstar.llm.components import connected_components
 from clinstar.llm.words import find_words, slices
@@ -111,3 +111,18 @@ def test_groups_are_cut_only_where_no_shard_can_hold_them(spark):
 def test_full_shards_exchange_groups():
     held, cut = sharding.balance({3: [1, 1], 2: [2, 1]}, [6, 6])
     assert not cut and sorted([{n: k for n, k in own.items() if k} for own in held], key=str) == [{2: 3}, {3: 2}]
+
+
+def test_pairs_at_the_wanted_cosine_share_a_bucket(spark):
+    # Made up: 20,000 pairs of random vectors, each pair at a cosine of 0.98.
+    random = np.random.default_rng(3)
+    x, other = random.standard_normal((2, 20_000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    other -= (other * x).sum(1, keepdims=True) * x
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([x, 0.98 * x + np.sqrt(1 - 0.98**2) * other])
+    table = pa.table({"id": np.arange(len(vectors)), "label": np.ones(len(vectors), np.int64), "vector": list(vectors)})
+    found = embedding_duplicates._buckets(spark.createDataFrame(table), embedding_duplicates.table_count(0.98)).toArrow().sort_by("id")
+    keys = found["keys"].combine_chunks().flatten().to_numpy().reshape(2, len(x), -1)
+    assert (keys[0] == keys[1]).any(1).all()
+    assert not (keys[0] == keys[1])[:, :40].any(1).all()  # 40 tables are too few
