@@ -127,7 +127,7 @@ def _viterbi(scores: np.ndarray, counts: np.ndarray, switch: float) -> np.ndarra
     steps = int(sorted_counts[0]) if len(counts) else 0
     active = np.searchsorted(-sorted_counts, -np.arange(steps), "left")
     best = np.zeros((len(counts), scores.shape[1]), np.float32)
-    from_best = np.zeros(len(scores), np.int8)
+    from_best = np.zeros(len(scores), np.int16)
     switched = np.zeros(scores.shape, bool)
     for step in range(steps):
         rows = begins[: active[step]] + step
@@ -138,7 +138,7 @@ def _viterbi(scores: np.ndarray, counts: np.ndarray, switch: float) -> np.ndarra
         switched[rows] = own < other
         np.maximum(own, other, out=own)
         own += scores[rows]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     state = best.argmax(1)
     for step in range(steps - 1, -1, -1):
         rows = begins[: active[step]] + step

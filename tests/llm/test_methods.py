@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinstar.llm import embedding_duplicates, jobs, packing, piece_encoding, sharding, similarity_join
+from clinstar.llm import embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join
 from clinstar.llm.class_model import exchange_classes
 from clinstar.llm.components import connected_components
 from clinstar.llm.words import find_words, slices
@@ -126,3 +126,9 @@ def test_pairs_at_the_wanted_cosine_share_a_bucket(spark):
     keys = found["keys"].combine_chunks().flatten().to_numpy().reshape(2, len(x), -1)
     assert (keys[0] == keys[1]).any(1).all()
     assert not (keys[0] == keys[1])[:, :40].any(1).all()  # 40 tables are too few
+
+
+def test_words_find_their_language_among_200():
+    scores = np.zeros((6, 200), np.float32)
+    scores[:3, 150] = scores[3:, 199] = 9
+    assert language_spans._viterbi(scores, np.array([6]), 1.0).tolist() == [150] * 3 + [199] * 3
