@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators import cleaning, ingest, star
+from clinstar.operators import cleaning, ingest, lineage, star
 from clinstar.schema import TRIAL_STAR, calendar_schema, dimension_schema, fact_schema, raw_schema, staging_schema
 from clinstar.sources.csv_text import split_records
 from clinstar.sources.registry import read_export_files, read_trial_export
@@ -24,7 +24,7 @@ from clinstar.sources.shared import keep
 from clinstar.sources.warehouse import Warehouse, describe_columns, job_root
 
 
-def _warehouse(spark: SparkSession, job: str, source_dir: str, root: str | None) -> Warehouse:
+def job_warehouse(spark: SparkSession, job: str, source_dir: str, root: str | None) -> Warehouse:
     if root is None:
         tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
         root = job_root(spark, job, tag)
@@ -76,7 +76,7 @@ def table_counts(spark: SparkSession, wh: Warehouse, tables: list[tuple[str, str
 
 def stage_trials(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the staging table from the raw export (replacing it) and return it as read back."""
-    wh = _warehouse(spark, "stage_trials", source_dir, root)
+    wh = job_warehouse(spark, "stage_trials", source_dir, root)
     wh.create_layers()
     wh.create_table("stg", TRIAL_STAR.staging_name, staging_schema())
     wh.load_typed(cleaning.stage_trials(read_trial_export(spark, source_dir)), "stg", TRIAL_STAR.staging_name,
@@ -87,7 +87,7 @@ def stage_trials(spark: SparkSession, source_dir: str, root: str | None = None)
 def _stored_dimension(spark: SparkSession, source_dir: str, short_name: str, root: str | None) -> DataFrame:
     """Replace one dimension table from the raw export and return it as read back."""
     spec = TRIAL_STAR.dimension(short_name)
-    wh = _warehouse(spark, spec.name, source_dir, root)
+    wh = job_warehouse(spark, spec.name, source_dir, root)
     wh.create_layers()
     rows = star.build_dimension(cleaning.stage_trials(read_trial_export(spark, source_dir)), spec)
     wh.load_typed(rows, "core", spec.name, dimension_schema(spec))
@@ -113,14 +113,14 @@ def dim_study(spark: SparkSession, source_dir: str, root: str | None = None) ->
 
 def fact_trials(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Replace the star, dimensions before the fact, and return the fact as read back."""
-    wh = _warehouse(spark, "fact_trials", source_dir, root)
+    wh = job_warehouse(spark, "fact_trials", source_dir, root)
     load_star(spark, wh, cleaning.stage_trials(read_trial_export(spark, source_dir)))
     return wh.read("core", TRIAL_STAR.fact_name)
 
 
 def trial_calendar(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Replace the calendar table and return each of its days with the number of trials that start then."""
-    wh = _warehouse(spark, "trial_calendar", source_dir, root)
+    wh = job_warehouse(spark, "trial_calendar", source_dir, root)
     wh.create_layers()
     wh.load_typed(star.dim_date(spark), "core", TRIAL_STAR.calendar_name, calendar_schema())
     wh.register("core", TRIAL_STAR.calendar_name)
@@ -134,7 +134,7 @@ def trial_calendar(spark: SparkSession, source_dir: str, root: str | None = None
 
 def layer_columns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every column of every layer table after a full load: place, type and number of NULLs."""
-    wh = _warehouse(spark, "layer_columns", source_dir, root)
+    wh = job_warehouse(spark, "layer_columns", source_dir, root)
     tables = {"raw_trials": read_trial_export(spark, source_dir).select(*raw_schema().names)}
     for layer, name in load_star(spark, wh, cleaning.stage_trials(tables["raw_trials"])):
         tables[name] = wh.read(layer, name)
@@ -151,7 +151,7 @@ def layer_columns(spark: SparkSession, source_dir: str, root: str | None = None)
 
 def build_star(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build the whole star from the raw export, replacing earlier contents; rows per written table."""
-    wh = _warehouse(spark, "build_star", source_dir, root)
+    wh = job_warehouse(spark, "build_star", source_dir, root)
     written = load_star(spark, wh, cleaning.stage_trials(read_trial_export(spark, source_dir)))
     return table_counts(spark, wh, written)
 
@@ -172,7 +172,7 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invalid_id_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Raw rows whose id does not convert; written to a quarantine table and returned as read back."""
-    wh = _warehouse(spark, "invalid_id_quarantine", source_dir, root)
+    wh = job_warehouse(spark, "invalid_id_quarantine", source_dir, root)
     wh.create_layers()
     wh.overwrite(cleaning.invalid_ids(read_trial_export(spark, source_dir)), "raw", "quarantine_invalid_ids")
     wh.register("raw", "quarantine_invalid_ids")
@@ -185,7 +185,7 @@ def partitioned_fact_export(spark: SparkSession, source_dir: str, root: str | No
     The folder is replaced; partition discovery on read-back restores the
     column, and the row counts come from the written folder.
     """
-    wh = _warehouse(spark, "partitioned_fact_export", source_dir, root)
+    wh = job_warehouse(spark, "partitioned_fact_export", source_dir, root)
     fact = star.build_fact(cleaning.stage_trials(read_trial_export(spark, source_dir)))
     wh.overwrite(fact.withColumn("start_year", F.year("start_date")), "core", "fact_by_start_year",
                  partition_by=["start_year"])
@@ -214,6 +214,11 @@ def malformed_export_records(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def export_file_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed file, how many of its records were set aside, dropped as duplicates or staged."""
+    return lineage.file_reconciliation(keep(split_records(read_export_files(spark, source_dir))))
+
+
 def ingest_files(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
     """Parse landed files into the raw table and the quarantine, replacing both."""
     records = keep(split_records(files))
@@ -227,14 +232,14 @@ def ingest_files(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
 
 def raw_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Parse every landed file into the raw table (replacing it), setting bad files and records aside."""
-    wh = _warehouse(spark, "raw_ingest", source_dir, root)
+    wh = job_warehouse(spark, "raw_ingest", source_dir, root)
     ingest_files(spark, wh, read_export_files(spark, source_dir))
     return wh.read("raw", "raw_trials")
 
 
 def full_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Landed files to raw, staging and the star, every table replaced; rows per written table."""
-    wh = _warehouse(spark, "full_refresh", source_dir, root)
+    wh = job_warehouse(spark, "full_refresh", source_dir, root)
     ingest_files(spark, wh, read_export_files(spark, source_dir))
     raw = wh.read("raw", "raw_trials").select(*raw_schema().names)
     written = load_star(spark, wh, cleaning.stage_trials(raw))

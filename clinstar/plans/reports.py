@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinstar.operators import audits, cleaning, profiling, reports, requests, star
+from clinstar.operators import audits, cleaning, lineage, profiling, reports, requests, star
 from clinstar.schema import SELECTABLE_ATTRIBUTES, TRIAL_STAR
 from clinstar.sources.registry import read_report_requests, read_trial_export
 
@@ -38,6 +38,11 @@ def deduplicate_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.deduplicate_raw(read_trial_export(spark, source_dir))
 
 
+def record_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of each raw row: the trial it loads as, and whether the default report counts it."""
+    return lineage.record_lineage(read_trial_export(spark, source_dir))
+
+
 def normalize_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.normalize_values(read_trial_export(spark, source_dir))
 
@@ -215,15 +220,16 @@ def organization_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_request_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.request_counts(
-        trial_view(spark, source_dir), calendar(spark), read_report_requests(spark, source_dir)
-    )
+    return requests.request_counts(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
 
 
 def report_request_year_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.request_year_trends(
-        trial_view(spark, source_dir), calendar(spark), read_report_requests(spark, source_dir)
-    )
+    return requests.request_year_trends(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
+
+
+def request_attribute_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main page's bar chart for every stored request: trials per value of its attribute in its date range."""
+    return requests.request_breakdown(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
 
 
 # -- audits -----------------------------------------------------------------------

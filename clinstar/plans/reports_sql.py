@@ -323,6 +323,15 @@ WHERE k.start_date >= DATE '1990-01-01' AND k.start_date < DATE '2025-01-01'
   AND (r.date_from IS NULL OR k.start_date >= r.date_from) AND (r.date_to IS NULL OR k.start_date < r.date_to)
 GROUP BY k.request_id, year(k.start_date) ORDER BY k.request_id, year"""
 
+REQUEST_ATTRIBUTE_BREAKDOWN_SQL = f"""WITH {VIEW_CTE}, u AS (
+  {_unpivot('tv', keep='trial_id, start_date, ')})
+SELECT r.request_id, u.attribute, u.value, count(*) AS trials
+FROM report_requests r JOIN u ON u.attribute = coalesce(r.attribute, 'phases')
+WHERE (r.date_from IS NULL AND r.date_to IS NULL)
+   OR (u.start_date >= DATE '1990-01-01' AND u.start_date < DATE '2025-01-01'
+       AND (r.date_from IS NULL OR u.start_date >= r.date_from) AND (r.date_to IS NULL OR u.start_date < r.date_to))
+GROUP BY r.request_id, u.attribute, u.value"""
+
 AUDIT_UNIQUE_KEYS_SQL = f"""SELECT * FROM (
   SELECT 'dim_organization' AS table_name, organization_key AS key_value, count(*) AS rows FROM ({DIM_ORGANIZATION_SQL}) GROUP BY 2 HAVING count(*) > 1
   UNION ALL SELECT 'dim_condition', condition_key, count(*) FROM ({DIM_CONDITION_SQL}) GROUP BY 2 HAVING count(*) > 1

@@ -69,3 +69,23 @@ def test_dedup_keeps_smallest_text_id_and_is_idempotent(spark):
     assert got == sorted([(" 5", "A", None, "x"), ("5", "A", None, "x "), ("7", "A", "NA", "x"), ("6", None, None, None)])
     again = sorted(tuple(r) for r in cleaning.deduplicate_raw(out, content=cols[1:]).collect())
     assert again == got
+
+
+def test_periods_make_up_a_range_exactly_once(spark):
+    import datetime
+    import random
+
+    from pyspark.sql import functions as F
+
+    from clinstar.operators.requests import periods_between
+
+    rng = random.Random(4)
+    day = lambda n: datetime.date(2018, 12, 20) + datetime.timedelta(days=n)
+    ranges = [(day(a), day(a + rng.choice([-3, 0, 1, 5, 40, 365, 366, 900]))) for a in range(0, 760, 7)]
+    ranges += [(datetime.date(2020, 1, 1), datetime.date(2022, 1, 1)), (datetime.date(2020, 2, 1), datetime.date(2020, 3, 1))]
+    rows = spark.createDataFrame(ranges, "a date, b date").select("a", "b", periods_between(F.col("a"), F.col("b")).alias("p"))
+    for a, b, periods in rows.collect():
+        days = [a + datetime.timedelta(days=n) for n in range(max(0, (b - a).days))]
+        numbers = [{int(f"{d:%Y%m%d}"[:digits]) for digits in (4, 6, 8)} for d in days]
+        assert all(len(n & set(periods)) == 1 for n in numbers)
+        assert len(periods) == len(set(periods)) <= 2 * 30 + 2 * 11 + 35 and set(periods) <= set().union(*numbers)
