@@ -2,21 +2,19 @@
 
 Each trades exactness for bounded memory per task while reading every row:
 HyperLogLog++ for distinct counts (made exact where the estimate is small),
-per-partition Misra-Gries summaries for the most frequent labels, and
+a frequent-items sketch for the most frequent labels, and
 Greenwald-Khanna quantile sketches (``percentile_approx``) for start dates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinstar.operators import reports
 from clinstar.schema import SELECTABLE_ATTRIBUTES
-from clinstar.sources.shipping import ship_by_value
 
 # Attributes whose estimate is at most this many values are counted exactly.
 EXACT_BELOW = 1000
@@ -55,36 +53,22 @@ def approx_cardinality_profile(view: DataFrame, attrs: Sequence[str] = SELECTABL
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            vc = pdf["label"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries with k counters: subtract the (k+1)-th largest count, keep what stays positive.
-        cut = counts.iloc[k] if len(counts) > k else 0
-        kept = counts[counts > cut] - cut
-        yield pd.DataFrame({"label": kept.index.astype(object), "n": kept.values.astype("int64")})
+def approx_top_k(view: DataFrame, attr: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent labels: a sketch finds them, a second pass counts those few exactly.
 
-    return summarize
-
-
-def approx_top_k(view: DataFrame, attr: str, k: int = 10, counters: int = 1000) -> DataFrame:
-    """The ``k`` most frequent labels with Misra-Gries estimates.
-
-    Each partition keeps at most ``counters`` labels; merged estimates undercount
-    by at most ``rows / (counters + 1)``, so with 1000 counters every estimate is
-    within 0.1% of the row count and the shuffle carries at most 1000 rows per task.
+    The sketch tracks ``tracked`` labels, so it can miss only labels that hold a small part of all rows.
+    Where labels are about equally frequent it may name fewer than ``k``; then some of the others, drawn
+    by their hash, are as good and fill the list.
     """
-    ship_by_value(__name__)
-    summaries = view.select(F.col(attr).alias("label")).mapInPandas(_misra_gries(counters), "label string, n long")
-    merged = summaries.groupBy("label").agg(F.sum("n").alias("trials"))
-    top = merged.orderBy(F.col("trials").desc(), F.col("label").asc()).limit(k)
-    w = Window.orderBy(F.col("trials").desc(), F.col("label").asc())
-    return top.select(F.row_number().over(w).alias("rank"), F.col("label").alias(attr), "trials").orderBy("rank")
+    rows = view.select(F.col(attr).alias("label"), F.xxhash64(attr).alias("hash")).where("label is not null")
+    frequent = rows.agg(F.expr(f"approx_top_k(label, {k}, {tracked})").alias("top")).select(F.explode("top.item").alias("label"))
+    others = rows.groupBy(F.pmod("hash", F.lit(16 * k)).alias("part")).agg(F.min("hash").alias("hash"))
+    # At most 17 labels for each one asked for.
+    named = F.broadcast(frequent.select(F.xxhash64("label").alias("hash")).union(others.select("hash")).distinct())
+    counts = rows.join(named, "hash", "left_semi").groupBy("label").agg(F.count("*").alias("trials"))
+    top = counts.orderBy(F.col("trials").desc(), "label").limit(k)
+    place = F.row_number().over(Window.orderBy(F.col("trials").desc(), "label"))
+    return top.select(place.alias("rank"), F.col("label").alias(attr), "trials").orderBy("rank")
 
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -102,13 +86,13 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float] = QUANT
 def approx_cardinality_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from clinstar.plans.reports import trial_view
 
-    return approx_cardinality_profile(trial_view(spark, source_dir))
+    return approx_cardinality_profile(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES))
 
 
 def approx_top_conditions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from clinstar.plans.reports import trial_view
 
-    return approx_top_k(trial_view(spark, source_dir), "condition_name", 10)
+    return approx_top_k(trial_view(spark, source_dir, "condition_name"), "condition_name", 10)
 
 
 def approx_start_date_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,6 +60,16 @@ def stage_trials(raw: DataFrame) -> DataFrame:
     return staged.select(*[F.col(f.name).cast(f.dataType) for f in staging_schema().fields])
 
 
+def stage_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some content columns of the staged rows, one row each, for reports that need no id.
+
+    Equal contents have equal columns, so the digest and the columns group alike; without a value to
+    pick per group Spark can group by hashing and needs no sort.
+    """
+    rows = raw.select(content_digest(CONTENT_COLUMNS).alias("_content"), *columns).distinct()
+    return rows.select(*[parse_start_date(c).alias(c) if c == "start_date" else clean_value(c, c).alias(c) for c in columns])
+
+
 def stage_batches(raw: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
     """Stage several export batches at once, each deduplicated within itself only.
 

@@ -2,7 +2,7 @@
 
 Trials are linked when they share a short or an official title.  Instead of
 linking every pair of trials that share a title (quadratic in a popular
-title), each trial links to the smallest trial id of its title: a star per
+title), each trial links to the first trial of its title: a star per
 title, linear in the rows.  Components are then found with the alternating
 large-star / small-star rounds of Kiveris et al. (SoCC 2014), which converge in
 O(log^2 n) rounds whatever the chain length.  Every round is a few
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clinstar.sources.shared import keep
 
 
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         edges.select(F.col("v").alias("a"), F.col("u").alias("b"))
@@ -72,22 +71,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def title_families(stg: DataFrame, id_col: str = "source_id", titles: Sequence[str] = ("brief_title", "full_title")) -> DataFrame:
-    """(trial_id, family_id, family_size) for staged rows with an id, linked by equal non-NULL titles."""
-    rows = stg.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("node"), *titles)
-    edges = None
-    for i, t in enumerate(titles):
-        member = rows.where(F.col(t).isNotNull()).select("node", F.lit(i).alias("kind"), F.col(t).alias("title"))
-        centers = member.groupBy("kind", "title").agg(F.min("node").alias("center"))
-        star = member.join(centers, ["kind", "title"]).select(F.col("node").alias("u"), F.col("center").alias("v"))
-        edges = star if edges is None else edges.unionByName(star)
-    comp = connected_components(rows.select("node"), edges)
-    labelled = rows.select("node").join(comp, "node")
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
-    return (
-        labelled.join(sizes, "component")
-        .select(F.col("node").alias("trial_id"), F.col("component").alias("family_id"), "family_size")
-        .orderBy("trial_id")
-    )
+    """(trial_id, family_id, family_size) for staged rows with an id, linked by equal non-NULL titles.
+
+    Each row is a node of its own, so rows that share an id are in one family only if titles link them.
+    A family is named by its smallest id.
+    """
+    named = stg.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("trial_id"), *[F.md5(t).alias(t) for t in titles])
+    rows = keep(named.withColumn("node", F.monotonically_increasing_id()))
+    member = rows.select("node", F.posexplode(F.array(*titles)).alias("kind", "title")).where("title is not null")
+    centers = member.groupBy("kind", "title").agg(F.min("node").alias("center"))
+    edges = member.join(centers, ["kind", "title"]).select(F.col("node").alias("u"), F.col("center").alias("v"))
+    labelled = rows.select("node", "trial_id").join(connected_components(rows, edges), "node")
+    families = labelled.groupBy("component").agg(F.min("trial_id").alias("family_id"), F.count("*").alias("family_size"))
+    return labelled.join(families, "component").select("trial_id", "family_id", "family_size").orderBy("trial_id")
 
 
 def duplicate_title_families_job(spark: SparkSession, source_dir: str) -> DataFrame:

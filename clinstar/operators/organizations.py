@@ -11,12 +11,23 @@ aggregates, so no task receives all of its trials.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Accented Latin letters and the plain letters they fold to, position by position.
-ACCENTED = "àáâãäåāăąçćčďèéêëēėęěìíîïīįıñńňòóôõöøōőŕřśšşťùúûüūůűųýÿźżžß"
-PLAIN = "aaaaaaaaacccdeeeeeeeeiiiiiiinnnoooooooorrssstuuuuuuuuyyzzzs"
+# Latin letters without a decomposition, and the plain letters they are written as.
+UNDIVIDED = {"ı": "i", "ł": "l", "ø": "o", "đ": "d", "ħ": "h", "ŧ": "t", "ß": "s"}
+
+
+def _accents() -> tuple[str, str]:
+    """Every accented lower-case Latin letter with a plain one, by Unicode's own decompositions."""
+    plain = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+    plain = {c: p for c, p in plain.items() if p.isascii() and c == c.lower()} | UNDIVIDED
+    return "".join(plain), "".join(plain.values())
+
+
+ACCENTED, PLAIN = _accents()
 
 # Abbreviations spelled out before comparison (whole words only).
 ABBREVIATIONS = {
@@ -40,7 +51,9 @@ LEGAL_SUFFIXES = ("inc", "incorporated", "llc", "ltd", "limited", "corp", "corpo
 
 
 def resolution_key(name: Column) -> Column:
-    s = F.translate(F.lower(name), ACCENTED, PLAIN)
+    """The name without accents, punctuation, legal form and spaces; a name of signs alone stays as it is."""
+    s = F.translate(F.regexp_replace(F.lower(name), r"\p{M}", ""), ACCENTED, PLAIN)
+    s = F.regexp_replace(s, r"(?<![\p{L}\p{Nd}])(\p{L})\.", "$1")  # S.A. is SA
     s = F.regexp_replace(s, "&", " and ")
     s = F.regexp_replace(s, r"[^\p{L}\p{Nd}]+", " ")
     s = F.trim(F.regexp_replace(s, " +", " "))
@@ -49,7 +62,8 @@ def resolution_key(name: Column) -> Column:
     suffixes = "|".join(LEGAL_SUFFIXES)
     s = F.regexp_replace(s, rf"( ({suffixes}))+$", "")
     s = F.regexp_replace(s, r"^the ", "")
-    return F.regexp_replace(s, " ", "")
+    s = F.regexp_replace(s, " ", "")
+    return F.when(s == "", name).otherwise(s)
 
 
 def resolve_organizations(view: DataFrame, col: str = "organization_full_name") -> DataFrame:
@@ -79,4 +93,4 @@ def resolve_organizations(view: DataFrame, col: str = "organization_full_name")
 def organization_name_resolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from clinstar.plans.reports import trial_view
 
-    return resolve_organizations(trial_view(spark, source_dir))
+    return resolve_organizations(trial_view(spark, source_dir, "organization_full_name"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinstar.sources.shared import keep
+
 THRESHOLD_NUM, THRESHOLD_DEN = 4, 5  # Jaccard >= 0.8, compared in integers
 
 
@@ -23,59 +25,46 @@ def word_set(col: str):
 
 
 def near_duplicates(stg: DataFrame, id_col: str = "source_id", title: str = "full_title") -> DataFrame:
-    docs = stg.where(F.col(id_col).isNotNull() & F.col(title).isNotNull()).select(
-        F.col(id_col).alias("id"), word_set(title).alias("words")
-    ).where(F.size("words") > 0)
-    docs = docs.withColumn("set_id", F.xxhash64(F.concat_ws(" ", "words"))).withColumn("set_key", F.concat_ws(" ", "words"))
-    sets = docs.select("set_key", "words").distinct().withColumn("set_id", F.sha2("set_key", 256))
-    ids = docs.select("id", "set_key").join(sets.select("set_key", "set_id"), "set_key")
+    """(a_id, b_id, similarity) for ids whose titles have similar word sets; the best similarity of each pair."""
+    docs = stg.where(F.col(id_col).isNotNull() & F.col(title).isNotNull()).select(F.col(id_col).alias("id"), word_set(title).alias("words"))
+    docs = keep(docs.where(F.size("words") > 0).withColumn("set_id", F.md5(F.concat_ws(" ", "words"))))
+    sets = docs.select("set_id", "words").dropDuplicates(["set_id"])
 
     # Global word frequencies fix the prefix order (rarest first, ties by word).
     exploded = sets.select("set_id", F.explode("words").alias("w"))
-    freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
-    ranked = exploded.join(freq, "w").groupBy("set_id").agg(
-        F.array_sort(F.collect_list(F.struct("f", "w"))).alias("ordered")
-    )
-    n = F.size("ordered")
-    prefix_len = n - F.ceil(n * F.lit(THRESHOLD_NUM / THRESHOLD_DEN) - F.lit(1e-9)).cast("int") + 1
-    prefixes = ranked.select(
-        "set_id", n.alias("n"), F.explode(F.slice("ordered", 1, prefix_len)).alias("p")
-    ).select("set_id", "n", F.col("p.w").alias("w"))
-    a = prefixes.alias("a")
-    b = prefixes.alias("b")
-    cand = (
-        a.join(
-            b,
-            (F.col("a.w") == F.col("b.w"))
-            & (F.col("a.set_id") < F.col("b.set_id"))
-            & (F.col("a.n") * THRESHOLD_DEN >= F.col("b.n") * THRESHOLD_NUM)
-            & (F.col("b.n") * THRESHOLD_DEN >= F.col("a.n") * THRESHOLD_NUM),
-        )
+    freq = exploded.groupBy("w").agg(F.count("*").alias("f"))
+    ordered = exploded.join(freq, "w").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("f", "w"))).alias("o"))
+    ordered = keep(ordered.select("set_id", F.col("o.w").alias("words")))
+    n = F.size("words")
+    least = F.floor((n * THRESHOLD_NUM + THRESHOLD_DEN - 1) / THRESHOLD_DEN).cast("int")
+    prefixes = ordered.select("set_id", n.alias("n"), F.posexplode(F.slice("words", 1, n - least + 1)).alias("at", "w"))
+    a, b = prefixes.alias("a"), prefixes.alias("b")
+    # Words from this one on bound what two sets can still share.
+    shared = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    enough = shared * (THRESHOLD_NUM + THRESHOLD_DEN) >= (F.col("a.n") + F.col("b.n")) * THRESHOLD_NUM
+    candidates = (
+        a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.set_id") < F.col("b.set_id")) & enough)
         .select(F.col("a.set_id").alias("s1"), F.col("b.set_id").alias("s2"))
         .distinct()
     )
-    words = sets.select("set_id", "words")
-    verified = (
-        cand.join(words.withColumnRenamed("set_id", "s1").withColumnRenamed("words", "w1"), "s1")
-        .join(words.withColumnRenamed("set_id", "s2").withColumnRenamed("words", "w2"), "s2")
-        .select(
-            "s1", "s2",
-            F.size(F.array_intersect("w1", "w2")).alias("inter"),
-            F.size(F.array_union("w1", "w2")).alias("union"),
-        )
-        .where(F.col("inter") * THRESHOLD_DEN >= F.col("union") * THRESHOLD_NUM)
-    )
-    ida = ids.select(F.col("id").alias("id1"), F.col("set_id").alias("s1"))
-    idb = ids.select(F.col("id").alias("id2"), F.col("set_id").alias("s2"))
-    across = verified.join(ida, "s1").join(idb, "s2").select(
-        F.least("id1", "id2").alias("a_id"), F.greatest("id1", "id2").alias("b_id"),
-        (F.col("inter") / F.col("union")).alias("similarity"),
+    inter, union = F.size(F.array_intersect("w1", "w2")), F.size(F.array_union("w1", "w2"))
+    similar = (
+        candidates.join(ordered.toDF("s1", "w1"), "s1")
+        .join(ordered.toDF("s2", "w2"), "s2")
+        .where(inter * THRESHOLD_DEN >= union * THRESHOLD_NUM)
+        .select("s1", "s2", (inter / union).alias("similarity"))
     )
     # Trials sharing one word set: all their pairs qualify with similarity 1.
-    within = ida.join(idb, F.col("s1") == F.col("s2")).where(F.col("id1") < F.col("id2")).select(
-        F.col("id1").alias("a_id"), F.col("id2").alias("b_id"), F.lit(1.0).alias("similarity")
+    same = sets.select(F.col("set_id").alias("s1"), F.col("set_id").alias("s2"), F.lit(1.0).alias("similarity"))
+    first, second = docs.select(F.col("set_id").alias("s1"), F.col("id").alias("i")), docs.select(F.col("set_id").alias("s2"), F.col("id").alias("j"))
+    pairs = similar.unionByName(same).join(first, "s1").join(second, "s2").where((F.col("s1") != F.col("s2")) | (F.col("i") < F.col("j")))
+    # An id can stand for several rows, so a pair can qualify more than once.
+    return (
+        pairs.where("i <> j")
+        .groupBy(F.least("i", "j").alias("a_id"), F.greatest("i", "j").alias("b_id"))
+        .agg(F.max("similarity").alias("similarity"))
+        .orderBy("a_id", "b_id")
     )
-    return across.unionByName(within).where(F.col("a_id") < F.col("b_id")).distinct().orderBy("a_id", "b_id")
 
 
 def near_duplicate_titles_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ joins a report would otherwise shuffle on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinstar.functions import date_key, hash_key, label
+from clinstar.operators import cleaning
 from clinstar.schema import CALENDAR_END, CALENDAR_START, TRIAL_STAR, DimensionSpec, StarSpec
 
 
@@ -98,6 +101,18 @@ def trial_view(stg: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
     )
 
 
+def attribute_view(raw: DataFrame, attributes: Sequence[str], star: StarSpec = TRIAL_STAR) -> DataFrame:
+    """``date_key``, the date and the named attributes of each staged trial, as in :func:`trial_view`.
+
+    Reports name what they show, so only those columns of the raw export are staged.
+    """
+    sources = {d: s for dim in star.dimensions for s, d in dim.columns}
+    date = star.date_column
+    columns = dict.fromkeys([date, *[sources.get(a, a) for a in attributes]])
+    shown = [label(sources[a]).alias(a) if a in sources else F.col(a) for a in attributes if a != date]
+    return cleaning.stage_columns(raw, list(columns)).select(date_key(date).alias("date_key"), date, *shown)
+
+
 def business_view(stg: DataFrame, calendar: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
     """Trials under business names with calendar attributes; no hash or date keys.
 

@@ -20,16 +20,17 @@ def staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.stage_trials(read_trial_export(spark, source_dir))
 
 
-def trial_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.trial_view(staging(spark, source_dir))
+def trial_view(spark: SparkSession, source_dir: str, *attributes: str) -> DataFrame:
+    """The staged trials' dates and the named attributes, which are all that a report reads."""
+    return star.attribute_view(read_trial_export(spark, source_dir), attributes)
 
 
 def calendar(spark: SparkSession) -> DataFrame:
     return star.dim_date(spark)
 
 
-def sliced_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.slice_dates(trial_view(spark, source_dir), calendar(spark))
+def sliced_view(spark: SparkSession, source_dir: str, *attributes: str) -> DataFrame:
+    return reports.slice_dates(trial_view(spark, source_dir, *attributes), calendar(spark))
 
 
 # -- raw and staging ------------------------------------------------------------
@@ -119,7 +120,7 @@ def trial_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _count_by(spark: SparkSession, source_dir: str, attr: str) -> DataFrame:
-    return reports.count_by(trial_view(spark, source_dir).select(attr), attr)
+    return reports.count_by(trial_view(spark, source_dir, attr), attr)
 
 
 def trials_by_phase(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,23 +165,23 @@ def trials_by_short_title(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trials_by_year(spark: SparkSession, source_dir: str, attr: str = "phases") -> DataFrame:
     """The flagship chart: trials per calendar year and phase inside the default date slice."""
-    return reports.trials_by_year(sliced_view(spark, source_dir), attr)
+    return reports.trials_by_year(sliced_view(spark, source_dir, attr), attr)
 
 
 def trials_by_month(spark: SparkSession, source_dir: str, attr: str = "phases") -> DataFrame:
-    return reports.trials_by_month(sliced_view(spark, source_dir), attr)
+    return reports.trials_by_month(sliced_view(spark, source_dir, attr), attr)
 
 
 def trials_by_selected_attribute(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.trials_by_attribute(sliced_view(spark, source_dir), SELECTABLE_ATTRIBUTES)
+    return reports.trials_by_attribute(sliced_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), SELECTABLE_ATTRIBUTES)
 
 
 def trials_by_year_all_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.trials_by_year_and_attribute(sliced_view(spark, source_dir), SELECTABLE_ATTRIBUTES)
+    return reports.trials_by_year_and_attribute(sliced_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), SELECTABLE_ATTRIBUTES)
 
 
 def cardinality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cardinality_profile(trial_view(spark, source_dir), SELECTABLE_ATTRIBUTES)
+    return reports.cardinality_profile(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), SELECTABLE_ATTRIBUTES)
 
 
 def distinct_start_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,19 +189,19 @@ def distinct_start_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def title_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.title_rollup(trial_view(spark, source_dir))
+    return reports.title_rollup(trial_view(spark, source_dir, "study_short_title", "study_official_title"))
 
 
 def organization_count_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.count_table(trial_view(spark, source_dir), "organization_full_name", total=True)
+    return reports.count_table(trial_view(spark, source_dir, "organization_full_name"), "organization_full_name", total=True)
 
 
 def intervention_description_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.count_table(trial_view(spark, source_dir), "intervention_description")
+    return reports.count_table(trial_view(spark, source_dir, "intervention_description"), "intervention_description")
 
 
 def top_conditions(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_k(trial_view(spark, source_dir), "condition_name", k)
+    return reports.top_k(trial_view(spark, source_dir, "condition_name"), "condition_name", k)
 
 
 def distinct_short_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,20 +217,21 @@ def distinct_organization_names(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def organization_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.organization_profile(trial_view(spark, source_dir))
+    attributes = ("organization_full_name", "condition_name", "intervention_name")
+    return reports.organization_profile(trial_view(spark, source_dir, *attributes))
 
 
 def report_request_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.request_counts(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
+    return requests.request_counts(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), read_report_requests(spark, source_dir))
 
 
 def report_request_year_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return requests.request_year_trends(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
+    return requests.request_year_trends(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), read_report_requests(spark, source_dir))
 
 
 def request_attribute_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main page's bar chart for every stored request: trials per value of its attribute in its date range."""
-    return requests.request_breakdown(trial_view(spark, source_dir), read_report_requests(spark, source_dir))
+    return requests.request_breakdown(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), read_report_requests(spark, source_dir))
 
 
 # -- audits -----------------------------------------------------------------------

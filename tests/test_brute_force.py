@@ -81,8 +81,8 @@ def _staged(spark, sf_dir):
 
 def test_title_families_match_union_find(spark, sf_dir):
     stg = _staged(spark, sf_dir)
-    stg = stg[stg["source_id"].notna()]
-    parent = {int(i): int(i) for i in stg["source_id"]}
+    stg = stg[stg["source_id"].notna()].reset_index(drop=True)
+    parent = list(range(len(stg)))
 
     def find(x):
         while parent[x] != x:
@@ -91,20 +91,14 @@ def test_title_families_match_union_find(spark, sf_dir):
         return x
 
     for col in ("brief_title", "full_title"):
-        for _, grp in stg[stg[col].notna()].groupby(col):
-            ids = [int(i) for i in grp["source_id"]]
-            for other in ids[1:]:
-                a, b = find(ids[0]), find(other)
-                if a != b:
-                    parent[max(a, b)] = min(a, b)
+        for rows in stg[stg[col].notna()].groupby(col).groups.values():
+            for other in rows[1:]:
+                parent[find(other)] = find(rows[0])
     members = defaultdict(list)
-    for i in parent:
-        members[find(i)].append(i)
-    expected = {i: (min(m), len(m)) for m in members.values() for i in m}
-    got = families.duplicate_title_families_job(spark, sf_dir).collect()
-    assert len(got) == len(stg)
-    for r in got:
-        assert (r.family_id, r.family_size) == expected[r.trial_id]
+    for row, trial in enumerate(stg["source_id"]):
+        members[find(row)].append(int(trial))
+    expected = Counter((i, min(m), len(m)) for m in members.values() for i in m)
+    assert Counter(map(tuple, families.duplicate_title_families_job(spark, sf_dir).collect())) == expected
 
 
 def test_connected_components_on_a_long_chain(spark):
@@ -146,7 +140,7 @@ def test_approximate_jobs_within_bounds(spark, sf_dir):
         if e <= 100:
             assert r.distinct_values == e
         assert abs(r.distinct_values - e) <= 0.05 * e
-    view = reports.trial_view(spark, sf_dir).toPandas()
+    view = reports.trial_view(spark, sf_dir, "condition_name").toPandas()
     f = len(view)
     counts = view["condition_name"].value_counts()
     tenth = sorted(counts.values, reverse=True)[min(9, len(counts) - 1)]
