@@ -1,5 +1,5 @@
 """Operators for preparing language-model training data: deduplication, packing, encoding,
-sharding, quality and language models, and URL filters.
+sharding, quality and language models, URL filters, hard negatives, and runs and passages that repeat.
 
 Every operator takes and returns DataFrames; :mod:`clinstar.llm.jobs` applies them to whole tables.
 """

@@ -20,6 +20,7 @@ from clinstar.llm import (
     piece_encoding,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     sharding,
     similarity_join,
     url_templates,
@@ -111,3 +112,12 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by listed rules or learnt path templates."""
     return url_templates.judge(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of one with a smaller id, and a digest of the rest."""
+    cut = repeated_passages.remove_repeats(_table(spark, source_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

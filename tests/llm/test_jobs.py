@@ -32,7 +32,7 @@ JOBS = {
     jobs.embedding_duplicate_groups: VECTORS, jobs.packed_documents: None, jobs.encoded_documents: DOCUMENTS,
     jobs.document_shards: DOCUMENTS, jobs.document_quality_rules: DOCUMENTS, jobs.document_languages: DOCUMENTS,
     jobs.similar_document_groups: DOCUMENTS, jobs.document_probabilities: DOCUMENTS, jobs.document_quality_scores: DOCUMENTS,
-    jobs.page_url_verdicts: PAGES,
+    jobs.page_url_verdicts: PAGES, jobs.documents_without_repeats: DOCUMENTS,
 }
 
 
