@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,119 +154,171 @@ def suffix_ranks(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
+@dataclass
+class Part:
+    """Some documents of the corpus; a text that a smaller id has too is a copy and left empty."""
+
+    number: int
+    ids: np.ndarray
+    copies: np.ndarray
+    texts: pa.Array
+
+    @classmethod
+    def of(cls, documents: pa.Table, more: pa.Table) -> Part:
+        """``more`` has the digest and the smallest id (``owner``) of texts that several documents have."""
+        named = more.filter(pc.is_valid(more["digest"]))
+        owners = dict(zip(named["digest"].to_pylist(), named["owner"].to_pylist(), strict=True))
+        ids = documents["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy()
+        copies = np.array([owners.get(d, NO_ID) < i for d, i in zip(documents["digest"].to_pylist(), ids.tolist(), strict=True)], bool)
+        texts = pc.if_else(pa.array(copies), "", documents["text"].combine_chunks()) if copies.any() else documents["text"].combine_chunks()
+        return cls(documents["part"][0].as_py() if len(documents) else 0, ids, copies, texts)
+
+
 def _anchors(length: int):
     """The anchors of a part of the corpus, and how many of its documents have each."""
 
-    def run(part: pa.Table) -> pa.Table:
-        anchors = []
-        for texts in slices(part["text"].combine_chunks()):
+    def run(documents: pa.Table, copies: pa.Table) -> pa.Table:
+        part = Part.of(documents, copies)
+        anchors = [np.empty(0, np.uint64)]
+        for texts in slices(part.texts):
             parts = fragments(texts, length)
             order = np.lexsort((parts.text, parts.anchor))
-            anchor, text = parts.anchor[order], parts.text[order] + texts.first
+            anchor, text = parts.anchor[order], parts.text[order]
             once = np.ones(len(anchor), bool)
             once[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
             anchors.append(anchor[once])
-        anchors, documents = np.unique(np.concatenate([np.empty(0, np.uint64), *anchors]), return_counts=True)
-        return pa.table({"part": pa.array(np.full(len(anchors), part["part"][0].as_py()), pa.int64()), "anchor": signed(anchors), "documents": documents})
+        anchors, count = np.unique(np.concatenate(anchors), return_counts=True)
+        return pa.table({"part": np.full(len(anchors), part.number), "anchor": signed(anchors), "documents": count})
 
     return run
 
 
-def _ids(part: pa.Table) -> np.ndarray:
-    return part["doc_id"].combine_chunks().fill_null(NO_ID).to_numpy()
+FRAGMENT_SCHEMA = pa.schema([
+    ("block", pa.int64()), ("part", pa.int64()), ("anchor", pa.int64()), ("common", pa.bool_()), ("doc_id", pa.int64()),
+    ("again", pa.bool_()), ("text", pa.binary()),
+])
 
 
-def _shared_fragments(length: int):
+def _shared_fragments(length: int, blocks: int):
     """The fragments of a part that other documents may share; equal ones come once, with their smallest id."""
 
-    def run(part: pa.Table, shared: pa.Table) -> pa.Table:
-        found = []
-        order = np.argsort(shared["anchor"].to_numpy().view(np.uint64))
-        anchors = shared["anchor"].to_numpy().view(np.uint64)[order]
-        common = shared["documents"].to_numpy()[order] >= COMMON
-        ids = _ids(part) if len(part) else None
-        for texts in slices(part["text"].combine_chunks()) if len(part) and len(anchors) else ():
+    def run(documents: pa.Table, more: pa.Table) -> pa.Table:
+        part, found = Part.of(documents, more), []
+        shared = more.filter(pc.is_valid(more["anchor"]))
+        anchors = shared["anchor"].to_numpy().view(np.uint64)
+        order = np.argsort(anchors)
+        anchors, common = anchors[order], shared["documents"].to_numpy()[order] >= COMMON
+        for texts in slices(part.texts) if len(anchors) else ():
             parts, content = _chosen(texts, anchors, common, length)
-            own = ids[texts.first + parts.text]
+            own = part.ids[texts.first + parts.text]
             order = np.lexsort((own, content))
             new = np.ones(len(order), bool)
             new[1:] = content[order][1:] != content[order][:-1]
+            again = np.maximum.reduceat(own[order], np.flatnonzero(new)) > own[order][new] if len(order) else new
             first = order[new]
             sizes = parts.count[first] + length - 1
             offsets = np.concatenate([[0], np.cumsum(sizes)])
             letters = texts.data[np.repeat(parts.start[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
             text = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters)])
-            single = common[np.searchsorted(anchors, parts.anchor[first])]
-            found.append(pa.table({
-                "bucket": signed(np.where(single, content[first], parts.anchor[first])), "part": np.full(len(first), part["part"][0].as_py()),
-                "anchor": signed(parts.anchor[first]), "common": single, "content": signed(content[first]), "doc_id": own[first], "text": text,
-            }))
+            anchor = parts.anchor[first]
+            single = common[np.searchsorted(anchors, anchor)]
+            block = np.where(single, content[first], anchor) % np.uint64(blocks)
+            found.append(pa.table([block.astype(np.int64), np.full(len(first), part.number), signed(anchor), single, own[first], again, text], FRAGMENT_SCHEMA))
         return pa.concat_tables(found) if found else FRAGMENT_SCHEMA.empty_table()
 
     return run
 
 
-FRAGMENT_SCHEMA = pa.schema([
-    ("bucket", pa.int64()), ("part", pa.int64()), ("anchor", pa.int64()), ("common", pa.bool_()), ("content", pa.int64()),
-    ("doc_id", pa.int64()), ("text", pa.binary()),
-])
-FOUND_SCHEMA = pa.schema([
-    ("part", pa.int64()), ("anchor", pa.int64()), ("common", pa.bool_()), ("content", pa.int64()), ("owner", pa.int64()),
-    ("first", pa.int64()), ("count", pa.int64()),
-])
+def _worth_sorting(text: np.ndarray, starts: np.ndarray, count: np.ndarray, bucket: np.ndarray, length: int) -> np.ndarray:
+    """Of all strings of some fragments those that can have an equal one in another fragment.
+
+    A string holds its fragment's anchor, and with it half of all other bytes on one side at least.  So only
+    strings count whose fragment shares the anchor and that many bytes before or after it with another.
+    Where a fragment has its anchor more than once, all strings of its bucket count.
+    """
+    side = (length - ANCHOR + 1) // 2
+    eights = _eights(np.concatenate([text, np.zeros(ANCHOR, np.uint8)]), len(text) + 8)
+    hashes = mix(eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:])
+    sizes = count + length - ANCHOR
+    firsts = np.cumsum(sizes) - sizes
+    at = np.repeat(starts - firsts, sizes) + np.arange(sizes.sum())
+    anchors = np.flatnonzero(hashes[at] == np.repeat(np.minimum.reduceat(hashes[at], firsts), sizes))
+    first = np.searchsorted(anchors, firsts)
+    anchor = at[anchors[first]]
+    repeated = np.diff(np.append(first, len(anchors))) > 1
+    _, bucket, members = np.unique(bucket, return_inverse=True, return_counts=True)
+    every = ((np.bincount(bucket, repeated) > 0) & (members > 1))[bucket]
+
+    def shared(start: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        rows = np.flatnonzero(inside)
+        spans = Words(start[rows], np.full(len(rows), ANCHOR + side), np.array([0, len(rows)]))
+        _, same, many = np.unique(hash_words(Texts(0, text, np.array([0, len(text)])), spans, lower=False), return_inverse=True, return_counts=True)
+        found = np.zeros(len(start), bool)
+        found[rows] = many[same] > 1
+        return found
+
+    before = shared(anchor - side, anchor - starts >= side)
+    after = shared(anchor, starts + count + length - 1 - anchor >= ANCHOR + side)
+    fragment = np.repeat(np.arange(len(starts)), count)
+    position = np.repeat(starts - np.cumsum(count) + count, count) + np.arange(len(fragment))
+    ahead = anchor[fragment] - position  # bytes of the string before the anchor
+    return every[fragment] | (before[fragment] & (ahead >= side)) | (after[fragment] & (length - ANCHOR - ahead >= side))
 
 
 def _sort_buckets(length: int):
     """For each fragment the smallest id that has all of it, and which of that document's strings a smaller id has."""
 
     def run(table: pa.Table) -> pa.Table:
-        bucket, content, ids = (table[c].to_numpy() for c in ("bucket", "content", "doc_id"))
         column = table["text"].combine_chunks()
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
         data = np.frombuffer(column.buffers()[2], np.uint8)
+        anchor, common, ids = (table[c].to_numpy() for c in ("anchor", "common", "doc_id"))
+        spans = Words(offsets[:-1], np.diff(offsets), np.array([0, len(table)]))
+        content = signed(hash_words(Texts(0, data, offsets[[0, -1]]), spans, lower=False))
+        bucket = np.where(common, content, anchor)
+
         order = np.lexsort((ids, content, bucket))
-        size = np.diff(offsets)[order]
         new = np.ones(len(order), bool)
-        new[1:] = (np.diff(content[order]) != 0) | (np.diff(bucket[order]) != 0)
-        edge = np.flatnonzero(np.diff(bucket[order], prepend=bucket[order[0]] - 1))
-        total = np.cumsum(size * new)
-        cuts, full = [0], 0
-        for e, t in zip(edge[1:], total[edge[1:] - 1], strict=True):  # whole buckets, as many as fit
-            if t - full > BUCKET_BYTES:
-                cuts.append(e)
-                full = t
+        new[1:] = (content[order][1:] != content[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])
+        edges = np.flatnonzero(np.concatenate([[False], bucket[order][1:] != bucket[order][:-1]]))
+        total = np.cumsum(np.diff(offsets)[order] * new)
+        cuts = [0]
+        for edge, size in zip(edges, total[edges - 1], strict=True):  # whole buckets, as many as fit
+            if size - total[cuts[-1]] > BUCKET_BYTES:
+                cuts.append(edge)
         found = []
         for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
-            rows, distinct = order[a:b], order[a:b][new[a:b]]
+            rows, number = order[a:b], np.cumsum(new[a:b]) - 1
+            distinct = rows[new[a:b]]
+            owner = ids[distinct]
             sizes = np.diff(offsets)[distinct]
             starts = np.concatenate([[0], np.cumsum(sizes)])
             text = data[np.repeat(offsets[distinct] - starts[:-1], sizes) + np.arange(starts[-1])]
             count = sizes - length + 1
             fragment = np.repeat(np.arange(len(distinct)), count)
             within = np.arange(len(fragment)) - np.repeat(np.cumsum(count) - count, count)
-            rank = suffix_ranks(text, starts[fragment] + within, length)
+            sorted_ = np.flatnonzero(_worth_sorting(text, starts[:-1], count, bucket[distinct], length))
+            rank = suffix_ranks(text, starts[fragment[sorted_]] + within[sorted_], length)
             least = np.full(len(rank), NO_ID)
-            np.minimum.at(least, rank, ids[distinct][fragment])
-            covered = least[rank] < ids[distinct][fragment]
-            # Runs of covered strings; a fragment without any still has a row, for its copies in other documents.
-            edges = np.diff(np.concatenate([[0], covered]).astype(np.int8)) == 1
-            edges |= covered & (within == 0)
-            run_of = np.cumsum(edges)[covered] - 1
-            first = np.flatnonzero(edges)
-            lengths = np.bincount(run_of, minlength=len(first))
-            none = np.setdiff1d(np.arange(len(distinct)), fragment[first])
-            of = np.concatenate([fragment[first], none])
-            first, lengths = np.concatenate([within[first], 0 * none]), np.concatenate([lengths, 0 * none])
+            np.minimum.at(least, rank, owner[fragment[sorted_]])
+            covered = np.zeros(len(fragment), bool)
+            covered[sorted_] = least[rank] < owner[fragment[sorted_]]
+
+            begins = covered & ((within == 0) | ~np.concatenate([[False], covered[:-1]]))
+            first = np.flatnonzero(begins)
+            lengths = np.bincount((np.cumsum(begins) - 1)[covered], minlength=len(first))
+            # A fragment that other documents have too has a row even if none of its strings is covered.
+            again = np.bincount(number, minlength=len(distinct)) + np.bincount(number, table["again"].to_numpy()[rows], len(distinct)) > 1
+            again[fragment[first]] = False
+            of = np.concatenate([fragment[first], np.flatnonzero(again)])
             by = np.argsort(of, kind="stable")
-            of, first, lengths = of[by], first[by], lengths[by]
+            of, first, lengths = of[by], np.pad(within[first], (0, again.sum()))[by], np.pad(lengths, (0, again.sum()))[by]
             # Back to every part that sent the fragment.
-            number = np.cumsum(new[a:b]) - 1
             many = np.bincount(of, minlength=len(distinct))
-            base = np.cumsum(many) - many
             row = np.repeat(np.arange(len(rows)), many[number])
-            at = base[number[row]] + np.arange(len(row)) - np.repeat(np.cumsum(many[number]) - many[number], many[number])
-            back = table.select(["part", "anchor", "common", "content"]).take(pa.array(rows[row]))
-            for name, values in (("owner", ids[distinct][of[at]]), ("first", first[at]), ("count", lengths[at])):
+            at = (np.cumsum(many) - many)[number[row]] + np.arange(len(row)) - np.repeat(np.cumsum(many[number]) - many[number], many[number])
+            back = table.select(["part", "anchor", "common"]).take(pa.array(rows[row]))
+            for name, values in (("content", content[rows[row]]), ("owner", owner[of[at]]), ("first", first[at]), ("count", lengths[at])):
                 back = back.append_column(name, pa.array(values, pa.int64()))
             found.append(back)
         return pa.concat_tables(found)
@@ -276,22 +329,22 @@ def _sort_buckets(length: int):
 def _remove(length: int):
     """Each document of a part without the bytes that the found strings cover."""
 
-    def run(part: pa.Table, found: pa.Table) -> pa.Table:
-        done = []
+    def run(documents: pa.Table, more: pa.Table) -> pa.Table:
+        part, done = Part.of(documents, more), []
+        found = more.filter(pc.is_valid(more["anchor"]))
         columns = {c: found[c].to_numpy() for c in ("anchor", "common", "content", "owner", "first", "count")}
         anchors, at = np.unique(columns["anchor"].view(np.uint64), return_index=True)
         common = columns["common"][at]
         order = np.argsort(columns["content"].view(np.uint64), kind="stable")
         contents = columns["content"].view(np.uint64)[order]
         owner, first, count = (columns[c][order] for c in ("owner", "first", "count"))
-        ids = _ids(part) if len(part) else None
-        for texts in slices(part["text"].combine_chunks()) if len(part) else ():
+        for texts in slices(documents["text"].combine_chunks()):
             change = np.zeros(len(texts.data) + 1, np.int64)
             if len(anchors):
                 parts, content = _chosen(texts, anchors, common, length)
                 low, high = np.searchsorted(contents, content), np.searchsorted(contents, content, "right")
                 known = np.flatnonzero(high > low)
-                copy = known[ids[texts.first + parts.text[known]] > owner[low[known]]]
+                copy = known[part.ids[texts.first + parts.text[known]] > owner[low[known]]]
                 own = np.setdiff1d(known, copy, assume_unique=True)
                 many = (high - low)[own]
                 row = np.repeat(low[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -300,6 +353,9 @@ def _remove(length: int):
                 start, covered = start[covered > 0], covered[covered > 0]
                 np.add.at(change, start, 1)
                 np.add.at(change, start + covered + length - 1, -1)
+            copies = np.flatnonzero(part.copies[texts.first : texts.first + len(texts)] & (np.diff(texts.offsets) >= length))
+            np.add.at(change, texts.offsets[copies], 1)
+            np.add.at(change, texts.offsets[copies + 1], -1)
             gone = np.cumsum(change)[:-1] > 0
             edges = gone.copy()
             edges[1:] &= ~gone[:-1]
@@ -312,7 +368,7 @@ def _remove(length: int):
             spans = pa.StructArray.from_arrays([pa.array(starts - texts.offsets[text], pa.int64()), pa.array(lengths, pa.int64())], ["start", "length"])
             kept = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(kept_until.astype(np.int32)), pa.py_buffer(texts.data[~gone])])
             done.append(pa.table({
-                "doc_id": part["doc_id"].combine_chunks().slice(texts.first, len(texts)), "n_bytes": np.diff(texts.offsets),
+                "doc_id": documents["doc_id"].combine_chunks().slice(texts.first, len(texts)), "n_bytes": np.diff(texts.offsets),
                 "removed": pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), spans), "kept": kept,
             }))
         return pa.concat_tables(done) if done else REMOVED_SCHEMA.empty_table()
@@ -340,16 +396,21 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "doc_id", "text")
+    texts = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "doc_id", F.md5("text").alias("digest"), "text")
+
+    owner = F.coalesce("doc_id", F.lit(NO_ID))
+    owners = texts.groupBy("digest").agg(F.min(owner).alias("owner"), F.max(owner).alias("last")).where("owner < last").drop("last")
+    copies = texts.select("part", "digest").distinct().join(owners, "digest")
+    copies = copies.select(*[F.col(c).alias(c) for c in copies.columns], F.lit(None).cast("bigint").alias("anchor"))
 
-    anchors = texts.groupBy("part").applyInArrow(_anchors(length), "part bigint, anchor bigint, documents bigint")
+    anchors = texts.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(_anchors(length), "part bigint, anchor bigint, documents bigint")
     # One row per anchor and part: however common an anchor is, its rows are few.
     total = F.sum("documents").over(Window.partitionBy("anchor"))
-    shared = anchors.withColumn("documents", total).where("documents > 1")
-    fragment = "bucket bigint, part bigint, anchor bigint, common boolean, content bigint, doc_id bigint, text binary"
-    cut = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_shared_fragments(length), fragment)
-    cut = cut.withColumn("block", F.pmod("bucket", F.lit(parts)))
+    shared = anchors.withColumn("documents", total).where("documents > 1").unionByName(copies, allowMissingColumns=True)
+    fragment = "block bigint, part bigint, anchor bigint, common boolean, doc_id bigint, again boolean, text binary"
+    cut = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_shared_fragments(length, parts), fragment)
     found = "part bigint, anchor bigint, common boolean, content bigint, owner bigint, first bigint, count bigint"
     repeats = cut.groupBy("block").applyInArrow(_sort_buckets(length), found)
+    repeats = repeats.withColumn("digest", F.lit(None).cast("string")).unionByName(copies, allowMissingColumns=True)
     result = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, length: bigint>>, kept binary"
     return texts.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(_remove(length), result)

@@ -95,6 +95,8 @@ def test_repeats_match_brute_force(spark, monkeypatch, common):
     prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
     passages = [prose(n) for n in (9, 10, 12, 40, 300)]
     rows = [(i, prose(rng.randrange(20)) + rng.choice(passages)[rng.randrange(9) :] + prose(rng.randrange(30))) for i in range(120)]
+    beat = lambda n: prose(3) * n  # the same bytes again and again
+    rows += [(130 + i, prose(4) + t[i:] + prose(5)) for t in (beat(9), beat(20), "ab" * 60, prose(2) * 30) for i in range(5)]
     rows += [(200, rows[3][1]), (201, rows[3][1]), (5, passages[3]), (None, passages[4]), (None, passages[4]), (300, None), (301, ""), (302, "a" * 200), (303, "a" * 51)]
     found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     found = [(r.doc_id, r.n_bytes, [(s.start, s.start + s.length) for s in r.removed], bytes(r.kept)) for r in found]
