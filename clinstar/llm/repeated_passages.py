@@ -36,6 +36,15 @@ COMMON = 10_000
 NO_ID = np.iinfo(np.int64).max
 
 
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes from each position on.
+
+    Anchors travel in large numbers, so they have 48 bits.  Two that agree by chance only share a bucket.
+    """
+    eights = _eights(np.concatenate([data, np.zeros(ANCHOR, np.uint8)]), len(data) + 8)
+    return mix(eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:]) >> np.uint64(16)
+
+
 def _eights(data: np.ndarray, count: int) -> np.ndarray:
     """The eight bytes from each of the first ``count`` positions on as one number, in text order."""
     return np.ndarray((count,), ">u8", np.ascontiguousarray(data), 0, (1,)).astype(np.uint64)
@@ -64,9 +73,7 @@ def fragments(texts: Texts, length: int) -> Fragments:
     size = len(texts.data)
     if size < length:
         return Fragments(*[np.empty(0, np.int64)] * 3, np.empty(0, np.uint64))
-    padded = np.concatenate([texts.data, np.zeros(ANCHOR, np.uint8)])
-    eights = _eights(padded, size + 8)
-    least = mix(eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:])
+    least = _anchor_hashes(texts.data)
     width, reach = length - ANCHOR + 1, 1
     while reach < width:  # least[i] becomes the least of ``reach`` hashes from i on
         step = min(reach, width - reach)
@@ -237,8 +244,7 @@ def _worth_sorting(text: np.ndarray, starts: np.ndarray, count: np.ndarray, buck
     Where a fragment has its anchor more than once, all strings of its bucket count.
     """
     side = (length - ANCHOR + 1) // 2
-    eights = _eights(np.concatenate([text, np.zeros(ANCHOR, np.uint8)]), len(text) + 8)
-    hashes = mix(eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ eights[8:])
+    hashes = _anchor_hashes(text)
     sizes = count + length - ANCHOR
     firsts = np.cumsum(sizes) - sizes
     at = np.repeat(starts - firsts, sizes) + np.arange(sizes.sum())
