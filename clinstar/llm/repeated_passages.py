@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinstar.llm.words import Texts, Words, hash_words, mix, signed, slices
@@ -181,8 +181,26 @@ class Part:
         return cls(documents["part"][0].as_py() if len(documents) else 0, ids, copies, texts)
 
 
-def _anchors(length: int):
-    """The anchors of a part of the corpus, and how many of its documents have each."""
+def _runs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The rows of a table of bytes, joined from each start to the next."""
+    offsets = np.append(starts, len(values)) * values.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _six_bytes(anchors: np.ndarray) -> np.ndarray:
+    return anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _from_six_bytes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.pad(_joined(column, np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view("<u8").ravel()
+
+
+def _anchors(length: int, blocks: int):
+    """The anchors of a part of the corpus by block, and how many of its documents have each."""
 
     def run(documents: pa.Table, copies: pa.Table) -> pa.Table:
         part = Part.of(documents, copies)
@@ -195,11 +213,29 @@ def _anchors(length: int):
             once[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
             anchors.append(anchor[once])
         anchors, count = np.unique(np.concatenate(anchors), return_counts=True)
-        return pa.table({"part": np.full(len(anchors), part.number), "anchor": signed(anchors), "documents": count})
+        block = (anchors % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+        return pa.table({
+            "block": block[order][starts], "part": np.full(len(starts), part.number), "anchors": _runs(_six_bytes(anchors[order]), starts),
+            "documents": _runs(count[order].astype("<i4").view(np.uint8).reshape(-1, 4), starts),
+        })
 
     return run
 
 
+def _shared_anchors(table: pa.Table) -> pa.Table:
+    """For each part those anchors of a block that several documents have, and which of them are common."""
+    anchors, documents = _from_six_bytes(table["anchors"]), _joined(table["documents"], np.dtype("<i4"))
+    part = np.repeat(table["part"].to_numpy(), pc.binary_length(table["documents"]).to_numpy() // 4)
+    _, same = np.unique(anchors, return_inverse=True)
+    total = np.bincount(same, documents)[same]
+    rows = np.flatnonzero(total > 1)
+    starts = np.flatnonzero(np.diff(part[rows], prepend=-1))
+    common = (total[rows] >= COMMON).view(np.uint8)[:, None]
+    return pa.table({"part": part[rows][starts], "anchors": _runs(_six_bytes(anchors[rows]), starts), "common": _runs(common, starts)})
+
+
 FRAGMENT_SCHEMA = pa.schema([
     ("block", pa.int64()), ("part", pa.int64()), ("anchor", pa.int64()), ("common", pa.bool_()), ("doc_id", pa.int64()),
     ("again", pa.bool_()), ("text", pa.binary()),
@@ -211,10 +247,10 @@ def _shared_fragments(length: int, blocks: int):
 
     def run(documents: pa.Table, more: pa.Table) -> pa.Table:
         part, found = Part.of(documents, more), []
-        shared = more.filter(pc.is_valid(more["anchor"]))
-        anchors = shared["anchor"].to_numpy().view(np.uint64)
+        shared = more.filter(pc.is_valid(more["anchors"]))
+        anchors = _from_six_bytes(shared["anchors"])
         order = np.argsort(anchors)
-        anchors, common = anchors[order], shared["documents"].to_numpy()[order] >= COMMON
+        anchors, common = anchors[order], _joined(shared["common"], bool)[order]
         for texts in slices(part.texts) if len(anchors) else ():
             parts, content = _chosen(texts, anchors, common, length)
             own = part.ids[texts.first + parts.text]
@@ -409,10 +445,11 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = texts.select("part", "digest").distinct().join(owners, "digest")
     copies = copies.select(*[F.col(c).alias(c) for c in copies.columns], F.lit(None).cast("bigint").alias("anchor"))
 
-    anchors = texts.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(_anchors(length), "part bigint, anchor bigint, documents bigint")
-    # One row per anchor and part: however common an anchor is, its rows are few.
-    total = F.sum("documents").over(Window.partitionBy("anchor"))
-    shared = anchors.withColumn("documents", total).where("documents > 1").unionByName(copies, allowMissingColumns=True)
+    anchors = "block bigint, part bigint, anchors binary, documents binary"
+    anchors = texts.groupBy("part").cogroup(copies.groupBy("part")).applyInArrow(_anchors(length, parts), anchors)
+    # A part names each of its anchors once: however common an anchor is, it comes as often as there are parts.
+    shared = anchors.groupBy("block").applyInArrow(_shared_anchors, "part bigint, anchors binary, common binary")
+    shared = shared.unionByName(copies, allowMissingColumns=True)
     fragment = "block bigint, part bigint, anchor bigint, common boolean, doc_id bigint, again boolean, text binary"
     cut = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(_shared_fragments(length, parts), fragment)
     found = "part bigint, anchor bigint, common boolean, content bigint, owner bigint, first bigint, count bigint"
