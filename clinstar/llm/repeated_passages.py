@@ -30,6 +30,7 @@ LENGTH = 50
 ANCHOR = 16
 PERIOD, COVER = 3, (0, 1)
 PART_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 BUCKET_BYTES = 4_000_000
 #: Documents from which on an anchor counts as common; its strings are dealt out one by one.
 COMMON = 10_000
@@ -89,10 +90,14 @@ def fragments(texts: Texts, length: int) -> Fragments:
     return Fragments(text[start], start, count, least[start])
 
 
-def _contents(texts: Texts, parts: Fragments, length: int) -> np.ndarray:
-    """A hash of each fragment's bytes."""
-    spans = Words(parts.start, parts.count + length - 1, np.array([0, len(parts.start)]))
-    return hash_words(texts, spans, lower=False)
+def _contents(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each fragment's bytes; overlapping fragments are far more text than ``data``, so some at a time."""
+    before = np.cumsum(sizes) - sizes
+    cuts = np.unique(np.searchsorted(before, np.arange(0, sizes.sum() + SLICE_BYTES, SLICE_BYTES)))
+    texts, hashes = Texts(0, data, np.array([0, len(data)])), [np.empty(0, np.uint64)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        hashes.append(hash_words(texts, Words(starts[a:b], sizes[a:b], np.array([0, b - a])), lower=False))
+    return np.concatenate(hashes)
 
 
 def _chosen(texts: Texts, anchors: np.ndarray, common: np.ndarray, length: int) -> tuple[Fragments, np.ndarray]:
@@ -103,7 +108,7 @@ def _chosen(texts: Texts, anchors: np.ndarray, common: np.ndarray, length: int)
     single = found & common[at] if len(anchors) else found
     one, many = parts[found & ~single], parts[single].singly()
     both = Fragments(*[np.concatenate([getattr(one, c), getattr(many, c)]) for c in ("text", "start", "count", "anchor")])
-    return both, _contents(texts, both, length)
+    return both, _contents(texts.data, both.start, both.count + length - 1)
 
 
 def suffix_ranks(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -205,7 +210,7 @@ def _anchors(length: int, blocks: int):
     def run(documents: pa.Table, copies: pa.Table) -> pa.Table:
         part = Part.of(documents, copies)
         anchors = [np.empty(0, np.uint64)]
-        for texts in slices(part.texts):
+        for texts in slices(part.texts, SLICE_BYTES):
             parts = fragments(texts, length)
             order = np.lexsort((parts.text, parts.anchor))
             anchor, text = parts.anchor[order], parts.text[order]
@@ -251,7 +256,7 @@ def _shared_fragments(length: int, blocks: int):
         anchors = _from_six_bytes(shared["anchors"])
         order = np.argsort(anchors)
         anchors, common = anchors[order], _joined(shared["common"], bool)[order]
-        for texts in slices(part.texts) if len(anchors) else ():
+        for texts in slices(part.texts, SLICE_BYTES) if len(anchors) else ():
             parts, content = _chosen(texts, anchors, common, length)
             own = part.ids[texts.first + parts.text]
             order = np.lexsort((own, content))
@@ -293,8 +298,7 @@ def _worth_sorting(text: np.ndarray, starts: np.ndarray, count: np.ndarray, buck
 
     def shared(start: np.ndarray, inside: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(inside)
-        spans = Words(start[rows], np.full(len(rows), ANCHOR + side), np.array([0, len(rows)]))
-        _, same, many = np.unique(hash_words(Texts(0, text, np.array([0, len(text)])), spans, lower=False), return_inverse=True, return_counts=True)
+        _, same, many = np.unique(_contents(text, start[rows], np.full(len(rows), ANCHOR + side)), return_inverse=True, return_counts=True)
         found = np.zeros(len(start), bool)
         found[rows] = many[same] > 1
         return found
@@ -315,8 +319,7 @@ def _sort_buckets(length: int):
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
         data = np.frombuffer(column.buffers()[2], np.uint8)
         anchor, common, ids = (table[c].to_numpy() for c in ("anchor", "common", "doc_id"))
-        spans = Words(offsets[:-1], np.diff(offsets), np.array([0, len(table)]))
-        content = signed(hash_words(Texts(0, data, offsets[[0, -1]]), spans, lower=False))
+        content = signed(_contents(data, offsets[:-1], np.diff(offsets)))
         bucket = np.where(common, content, anchor)
 
         order = np.lexsort((ids, content, bucket))
@@ -380,7 +383,7 @@ def _remove(length: int):
         order = np.argsort(columns["content"].view(np.uint64), kind="stable")
         contents = columns["content"].view(np.uint64)[order]
         owner, first, count = (columns[c][order] for c in ("owner", "first", "count"))
-        for texts in slices(documents["text"].combine_chunks()):
+        for texts in slices(documents["text"].combine_chunks(), SLICE_BYTES):
             change = np.zeros(len(texts.data) + 1, np.int64)
             if len(anchors):
                 parts, content = _chosen(texts, anchors, common, length)
