@@ -31,7 +31,7 @@ ANCHOR = 16
 PERIOD, COVER = 3, (0, 1)
 PART_BYTES = 8_000_000
 SLICE_BYTES = 2_000_000
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 2_000_000
 #: Documents from which on an anchor counts as common; its strings are dealt out one by one.
 COMMON = 10_000
 NO_ID = np.iinfo(np.int64).max
