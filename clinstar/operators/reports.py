@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.schema import CALENDAR_START, SELECTABLE_ATTRIBUTES, SLICE_END_EXCLUSIVE, TRIAL_STAR
@@ -189,8 +189,6 @@ def top_k(view: DataFrame, attr: str, k: int = 10, measure: str = "trials") -> D
     """
     counts = view.groupBy(attr).agg(F.count(F.lit(1)).alias(measure))
     top = counts.orderBy(F.col(measure).desc(), F.col(attr).asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col(measure).desc(), F.col(attr).asc())
     return top.select(F.row_number().over(w).alias("rank"), attr, measure).orderBy("rank")
 
@@ -200,6 +198,22 @@ def distinct_values(dim: DataFrame, col: str, measure: str = "members") -> DataF
     return dim.groupBy(col).agg(F.count(F.lit(1)).alias(measure)).orderBy(col)
 
 
+def activity_periods(sliced: DataFrame, attr: str = "organization_full_name", longest_gap: int = 365) -> DataFrame:
+    """Per value of ``attr`` the periods in which trials started, with no more than ``longest_gap`` days between two.
+
+    Trials are counted per day first, so even the largest sponsor is no longer than the calendar.
+    """
+    days = sliced.groupBy(attr, "start_date").agg(F.count("*").alias("trials"))
+    by_date = Window.partitionBy(attr).orderBy("start_date")
+    gap = F.datediff("start_date", F.lag("start_date").over(by_date))
+    starts = days.withColumn("begins", (gap.isNull() | (gap > longest_gap)).cast("int"))
+    return (
+        starts.withColumn("period", F.sum("begins").over(by_date).cast("int"))
+        .groupBy(attr, "period")
+        .agg(F.min("start_date").alias("first_start_date"), F.max("start_date").alias("last_start_date"), F.sum("trials").alias("trials"))
+    )
+
+
 def organization_profile(view: DataFrame) -> DataFrame:
     """Per sponsor: trials, distinct condition and intervention labels, start-date span.
 

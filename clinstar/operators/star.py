@@ -85,14 +85,15 @@ def build_fact(stg: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
     return stg.select(*fact_columns(star))
 
 
-def trial_view(stg: DataFrame, star: StarSpec = TRIAL_STAR) -> DataFrame:
+def trial_view(stg: DataFrame, star: StarSpec = TRIAL_STAR, keep: Sequence[str] = ()) -> DataFrame:
     """Each staged trial with its fact attributes and its own dimension labels.
 
     Labels come from the trial's own tuple ('Unknown' for NULL), exactly as the
     dimension shows that tuple, so a key shared by two tuples never counts a
-    trial twice.  Includes ``date_key`` for calendar joins.
+    trial twice.  Includes ``date_key`` for calendar joins, and the columns ``keep``.
     """
     return stg.select(
+        *keep,
         F.col(star.source_id).alias(star.fact_id),
         date_key(star.date_column).alias("date_key"),
         F.col(star.date_column),

@@ -14,12 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinstar.functions import hash_key, label, parse_id
 from clinstar.operators import cleaning, star
-from clinstar.schema import CONTENT_COLUMNS, FACT_COLUMNS, ID_COLUMN, TRIAL_STAR, UPDATE_META_COLUMNS, StarSpec
+from clinstar.operators.reports import unpivot_attributes
+from clinstar.schema import (
+    CODED_ATTRIBUTES,
+    CONTENT_COLUMNS,
+    FACT_COLUMNS,
+    ID_COLUMN,
+    TRIAL_STAR,
+    UPDATE_META_COLUMNS,
+    StarSpec,
+)
 
 
 def _value_text(c: str) -> Column:
@@ -88,8 +97,6 @@ def batch_summary(staged_known: DataFrame, updates: DataFrame) -> DataFrame:
     holds one row per batch (a count bounded by the export calendar, not by the
     data), so a single ordered window over it is cheap.
     """
-    from pyspark.sql import Window
-
     raw_cols = [ID_COLUMN, *CONTENT_COLUMNS]
     known = staged_known.where(F.col(ID_COLUMN).isNotNull()).select(F.col(ID_COLUMN).alias("_id")).distinct()
     upd = updates.withColumn("_id", parse_id(ID_COLUMN))
@@ -131,6 +138,35 @@ def batch_summary(staged_known: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def batch_drift(staged_known: DataFrame, staged_batches: DataFrame, attributes: Sequence[str] = CODED_ATTRIBUTES) -> DataFrame:
+    """Per batch and coded attribute: rows, rows with a value never loaded before, and how far the mix has shifted.
+
+    ``distance`` is half the summed difference between the values' shares in the batch and in the loaded
+    rows.  Shares add up to one on both sides, so that is what the batch has in excess, and values that
+    only the loaded rows have need no look.  It is worked out in whole numbers and divided once.  Without
+    loaded rows it is NULL.
+    """
+    batch = [*UPDATE_META_COLUMNS, "attribute"]
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    before = unpivot_attributes(staged_known, attributes).groupBy(F.col("attribute").alias("_attribute"), F.col("value").alias("_value"))
+    found = unpivot_attributes(staged_batches, attributes, keep=UPDATE_META_COLUMNS).groupBy(*batch, "value").agg(F.count("*").alias("n"))
+    found = found.withColumn("rows", F.sum("n").over(Window.partitionBy(*batch)))
+    same = (F.col("attribute") == F.col("_attribute")) & F.col("value").eqNullSafe(F.col("_value"))
+    compared = found.join(before.agg(F.count("*").alias("loaded")), same, "left")
+    compared = compared.withColumn("all_loaded", staged_known.agg(F.count("*")).scalar())
+    excess = whole("n") * whole("all_loaded") - F.coalesce(whole("loaded"), F.lit(0)) * whole("rows")
+    return compared.groupBy(*batch, "rows", "all_loaded").agg(
+        F.sum(F.when(F.col("loaded").isNull(), F.col("n")).otherwise(0)).alias("unseen_rows"),
+        F.sum(F.greatest(excess, F.lit(0))).cast("double").alias("excess"),
+    ).select(*batch, "rows", "unseen_rows", F.try_divide("excess", (whole("rows") * whole("all_loaded")).cast("double")).alias("distance"))
+
+
+def greatest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The greatest row of each key, compared column by column in order, NULL lowest."""
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("_row")).select(*keys, "_row.*")
+
+
 def _first_pending(df: DataFrame, key: str, order: str) -> DataFrame:
     """Rows of ``df`` whose ``order`` is the smallest among rows sharing ``key``.
 
@@ -141,6 +177,27 @@ def _first_pending(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.join(firsts, key).where(F.col(order) == F.col("_first")).drop("_first")
 
 
+def new_members(rows: DataFrame, dims: dict[str, DataFrame], star_spec: StarSpec = TRIAL_STAR) -> dict[str, DataFrame]:
+    """Dimension rows whose key is absent so far; ``rows`` have their batch's place in ``_order``."""
+    found = {}
+    for d in star_spec.dimensions:
+        src = list(d.source_columns)
+        keyed = rows.select(*src, "_order").distinct().withColumn(d.key, hash_key(src))
+        absent = keyed.join(dims[d.name].select(d.key).distinct(), d.key, "left_anti")
+        first = _first_pending(absent, d.key, "_order")
+        found[d.name] = first.select(
+            d.key, *[label(s).alias(t) for s, t in d.columns], F.col("_order.batch_no").alias("load_batch")
+        )
+    return found
+
+
+def new_trial_rows(rows: DataFrame, fact: DataFrame, trial_id: str = TRIAL_STAR.fact_id) -> DataFrame:
+    """Rows without an id, and those of the first batch (by ``_order``) that has an id absent from the fact."""
+    known = fact.select(trial_id).where(F.col(trial_id).isNotNull()).distinct()
+    fresh = rows.where(F.col(trial_id).isNotNull()).join(known, trial_id, "left_anti")
+    return rows.where(F.col(trial_id).isNull()).unionByName(_first_pending(fresh, trial_id, "_order"))
+
+
 def pending_inserts(
     staged: DataFrame,
     dims: dict[str, DataFrame],
@@ -154,20 +211,6 @@ def pending_inserts(
     ``batch_no`` and the ``order_cols`` that fix the apply order.
     """
     rows = staged.withColumn("_order", F.struct(*order_cols, "batch_no"))
-    new_dims = {}
-    for d in star_spec.dimensions:
-        src = list(d.source_columns)
-        keyed = rows.select(*src, "_order").distinct().withColumn(d.key, hash_key(src))
-        absent = keyed.join(dims[d.name].select(d.key).distinct(), d.key, "left_anti")
-        first = _first_pending(absent, d.key, "_order")
-        new_dims[d.name] = first.select(
-            d.key, *[label(s).alias(t) for s, t in d.columns], F.col("_order.batch_no").alias("load_batch")
-        )
     built = rows.select(*star.fact_columns(star_spec), "_order")
-    fact_id = star_spec.fact_id
-    null_ids = built.where(F.col(fact_id).isNull())
-    known = fact.select(fact_id).where(F.col(fact_id).isNotNull()).distinct()
-    fresh = built.where(F.col(fact_id).isNotNull()).join(known, fact_id, "left_anti")
-    firsts = _first_pending(fresh, fact_id, "_order")
-    new_fact = null_ids.unionByName(firsts).select(*FACT_COLUMNS, F.col("_order.batch_no").alias("load_batch"))
-    return new_dims, new_fact
+    new_fact = new_trial_rows(built, fact, star_spec.fact_id).select(*FACT_COLUMNS, F.col("_order.batch_no").alias("load_batch"))
+    return new_members(rows, dims, star_spec), new_fact

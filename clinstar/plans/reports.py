@@ -234,6 +234,16 @@ def request_attribute_breakdown(spark: SparkSession, source_dir: str) -> DataFra
     return requests.request_breakdown(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), read_report_requests(spark, source_dir))
 
 
+def report_request_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main page's distinct-count tiles for every stored request, under its selection and date range."""
+    return requests.request_cardinality(trial_view(spark, source_dir, *SELECTABLE_ATTRIBUTES), read_report_requests(spark, source_dir))
+
+
+def sponsor_activity_periods(spark: SparkSession, source_dir: str, longest_gap: int = 365) -> DataFrame:
+    """When each sponsor was active: periods of trial starts, split where none started for over a year."""
+    return reports.activity_periods(sliced_view(spark, source_dir, "organization_full_name"), longest_gap=longest_gap)
+
+
 # -- audits -----------------------------------------------------------------------
 
 def _star_parts(spark: SparkSession, source_dir: str):

@@ -332,6 +332,33 @@ WHERE (r.date_from IS NULL AND r.date_to IS NULL)
        AND (r.date_from IS NULL OR u.start_date >= r.date_from) AND (r.date_to IS NULL OR u.start_date < r.date_to))
 GROUP BY r.request_id, u.attribute, u.value"""
 
+_TILES = ", ".join(f"({i}, '{a}')" for i, a in enumerate(SELECTABLE_ATTRIBUTES[:-1]))
+
+REPORT_REQUEST_CARDINALITY_SQL = f"""WITH {VIEW_CTE}, numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, * FROM tv), u AS (
+  {_unpivot('numbered', keep='n, start_date, ')}),
+kept AS (
+  SELECT r.request_id, u.n, u.start_date FROM report_requests r JOIN u ON ({_REQUEST_MATCH})
+  UNION ALL SELECT r.request_id, t.n, t.start_date FROM report_requests r, numbered t WHERE r.attribute IS NULL),
+ranged AS (
+  SELECT k.request_id, k.n FROM kept k JOIN report_requests r USING (request_id)
+  WHERE (r.date_from IS NULL AND r.date_to IS NULL)
+     OR (k.start_date >= DATE '1990-01-01' AND k.start_date < DATE '2025-01-01'
+         AND (r.date_from IS NULL OR k.start_date >= r.date_from) AND (r.date_to IS NULL OR k.start_date < r.date_to))),
+counts AS (
+  SELECT k.request_id, u.ordinal, count(DISTINCT u.value) + count(DISTINCT CASE WHEN u.value IS NULL THEN 1 END) AS n
+  FROM ranged k JOIN u USING (n) GROUP BY k.request_id, u.ordinal)
+SELECT r.request_id, t.ordinal, t.attribute, coalesce(c.n, 0) AS distinct_values
+FROM report_requests r CROSS JOIN (VALUES {_TILES}) t(ordinal, attribute) LEFT JOIN counts c ON c.request_id = r.request_id AND c.ordinal = t.ordinal
+WHERE r.attribute IS NULL OR r.attribute IN {_KNOWN}"""
+
+SPONSOR_ACTIVITY_PERIODS_SQL = f"""WITH {VIEW_CTE}, days AS (
+  SELECT organization_full_name AS o, start_date AS d, lag(start_date) OVER (PARTITION BY organization_full_name ORDER BY start_date) AS before
+  FROM tv WHERE start_date >= DATE '1990-01-01' AND start_date < DATE '2025-01-01'),
+numbered AS (
+  SELECT o, d, sum(CASE WHEN before IS NULL OR d - before > 365 THEN 1 ELSE 0 END) OVER (PARTITION BY o ORDER BY d) AS period FROM days)
+SELECT o AS organization_full_name, period, min(d) AS first_start_date, max(d) AS last_start_date, count(*) AS trials
+FROM numbered GROUP BY o, period"""
+
 AUDIT_UNIQUE_KEYS_SQL = f"""SELECT * FROM (
   SELECT 'dim_organization' AS table_name, organization_key AS key_value, count(*) AS rows FROM ({DIM_ORGANIZATION_SQL}) GROUP BY 2 HAVING count(*) > 1
   UNION ALL SELECT 'dim_condition', condition_key, count(*) FROM ({DIM_CONDITION_SQL}) GROUP BY 2 HAVING count(*) > 1

@@ -177,6 +177,17 @@ SELECTABLE_ATTRIBUTES: tuple[str, ...] = (
     "start_date",
 )
 
+# Staged columns with few, fixed codes.
+CODED_ATTRIBUTES: tuple[str, ...] = (
+    "organization_class",
+    "responsible_party",
+    "overall_status",
+    "standard_age",
+    "primary_purpose",
+    "study_type",
+    "phases",
+)
+
 FACT_COLUMNS: tuple[str, ...] = (
     "trial_id",
     "date_key",

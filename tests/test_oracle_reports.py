@@ -21,7 +21,8 @@ CASES = [
     "trials_by_year_all_attributes", "cardinality_profile", "distinct_start_dates", "title_rollup",
     "organization_count_table", "intervention_description_counts", "top_conditions", "distinct_short_titles",
     "distinct_official_titles", "distinct_organization_names", "organization_profile",
-    "report_request_counts", "report_request_year_trends", "request_attribute_breakdown", "audit_unique_keys", "audit_not_null",
+    "report_request_counts", "report_request_year_trends", "request_attribute_breakdown", "report_request_cardinality",
+    "sponsor_activity_periods", "audit_unique_keys", "audit_not_null",
     "audit_orphans", "hash_key_collisions",
 ]
 STORED = {"dim_organization", "dim_condition", "dim_intervention", "dim_study", "fact_trials"}
