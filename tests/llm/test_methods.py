@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinstar.llm import embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join
-from clinstar.llm.class_model import exchange_classes
+from clinstar.llm import class_model, embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join
 from clinstar.llm.components import connected_components
 from clinstar.llm.words import find_words, slices
 
@@ -73,10 +74,81 @@ def test_streaming_search_finds_the_cheapest_cut():
 
 def test_exchange_separates_words_of_two_languages():
     bigrams = np.kron(np.eye(2), np.full((6, 6), 20.0)) + 1
-    of = exchange_classes(bigrams, 2, 10)
+    of = class_model.exchange_classes(bigrams, 2)
     assert len(set(of[:6])) == len(set(of[6:])) == 1 and of[0] != of[6]
 
 
+def test_exchange_ends_where_no_single_move_helps():
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        bigrams = rng.integers(0, 4, (9, 9)).astype(float)
+        of = class_model.exchange_classes(bigrams, 3)
+
+        def fit(of):
+            member = np.eye(3)[of]
+            between = member.T @ bigrams @ member
+            return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((between, 1), (between.sum(0), -1), (between.sum(1), -1)))
+
+        moves = [np.where(np.arange(9) == u, k, of) for u in range(9) for k in range(3)]
+        assert max(map(fit, moves)) < fit(of) + 1e-6
+
+
+def test_every_word_has_a_class_and_probabilities_add_up(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT", 20)  # most words are looked up in the table of all words
+    monkeypatch.setattr(class_model, "WORD_UNITS", 10)
+    monkeypatch.setattr(class_model, "UNITS", class_model.ENDINGS + 11)
+    monkeypatch.setattr(class_model, "END_UNIT", class_model.ENDINGS + 10)
+    rng = random.Random(4)
+    kinds = [[f"{kind}{i}" for i in range(60)] for kind in ("noun", "verb")]  # they take turns
+    texts = [" ".join(rng.choice(kinds[i % 2]) for i in range(rng.randrange(40))) for _ in range(80)] + [None, "", "Noun1  NOUN1\tx"]
+    rows = spark.createDataFrame([(i, i % 7 == 2, t) for i, t in enumerate(texts)], "doc_id bigint, held_out boolean, text string")
+    model = class_model.train(rows.where("not held_out"), classes=4)
+
+    words = {r.word: r for r in model.words.collect()}
+    for before in range(4):
+        seen = sum(r.n * 10 ** (model.transition[before, r["class"]] - model.share[r["class"]]) for r in words.values())
+        assert abs(seen + 10 ** model.unseen[before] - 1) < 1e-9
+
+    tokens = [[*(t or "").lower().split(), None] for t in texts]
+    counts = Counter(w for i, t in enumerate(tokens) if i % 7 != 2 for w in t)
+    assert len(words) == model.vocabulary == len(counts) and model.tokens == sum(counts.values())
+    for r in class_model.score(rows, model).collect():
+        own = tokens[r.doc_id]
+        base = sum(math.log10((counts[w] + 1) / (model.tokens + len(counts) + 1)) for w in own)
+        assert (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own)) and abs(r.base_score - base) < 1e-6
+        part = next(slices(pa.array([texts[r.doc_id]], pa.string())))
+        codes = class_model._tokens(part, find_words(part))[0]
+        before = class_model._classes_before(codes, model.unit_words, model.unit_class)
+        logs = [
+            model.transition[b, words[c]["class"]] + math.log10(words[c].n) - model.share[words[c]["class"]] if c in words else model.unseen[b]
+            for c, b in zip(codes.tolist(), before, strict=True)
+        ]
+        assert abs(r.score - sum(logs)) < 1e-6
+
+
+def test_no_word_fits_another_class_better(spark):
+    rng = np.random.default_rng(6)
+    drawn = [(rng.choice(5, rng.integers(1, 9), p=[0.6, 0.1, 0.1, 0.1, 0.1]) + i % 3) % 5 for i in range(90)]
+    contexts = [sorted(Counter(d.tolist()).items()) for d in drawn]
+    table = spark.createDataFrame([(c, 1) for c in contexts], "context array<struct<before: int, n: bigint>>, words bigint")
+    start = rng.integers(1, 9, (5, 3)).astype(float)
+    start = np.pad(start, ((0, 0), (0, 2)))
+    settled = class_model._settle(table, start)
+
+    def counted(of):
+        total = np.zeros((5, 5))
+        for context, k in zip(contexts, of, strict=True):
+            for before, n in context:
+                total[before, k] += n
+        return total
+
+    def choose(t):
+        fit = np.log(t + 1e-3) - np.log(t.sum(0) + 5e-3)
+        return [max((k for k in range(5) if t[:, k].sum()), key=lambda k: sum(n * fit[b, k] for b, n in c)) for c in contexts]
+
+    assert (settled == counted(choose(settled))).all() and len(set(choose(settled))) == 3
+
+
 def test_held_out_results(spark, sf_dir):
     languages = jobs.document_languages(spark, sf_dir).where("held_out").select("doc_id", "lang_pred")
     truth = spark.read.parquet(f"{sf_dir}/documents.parquet").join(languages, "doc_id")
