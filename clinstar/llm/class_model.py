@@ -145,7 +145,9 @@ def choose_classes(contexts: list[np.ndarray], first: np.ndarray, table: np.ndar
     before, n = contexts
     fit = np.log(table + 1e-3) - np.log(table.sum(0) + 1e-3 * len(table))
     fit[:, table.sum(0) == 0] = -1e3  # nobody joins an empty class
-    return np.argmax(np.add.reduceat(n[:, None] * fit[before], first[:-1], 0), 1) if len(first) > 1 else np.empty(0, np.int64)
+    counts = np.zeros((len(first) - 1, len(table)))
+    counts[np.repeat(np.arange(len(counts)), np.diff(first)), before] = n
+    return np.argmax(counts @ fit, 1)
 
 
 def _contexts(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
