@@ -110,8 +110,8 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by listed rules or learnt path templates."""
-    return url_templates.judge(_table(spark, source_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed, by listed rules or path templates learnt from the pages' text."""
+    return url_templates.judge(_table(spark, source_dir, "pages"), URL_RULES, url_templates.is_junk(F.col("html")))
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def _write(spark, folder, keep):
         "documents": (DOCUMENTS, "doc_id bigint, text string, lang string"),
         "labels": (LABELS, "doc_id bigint, quality int"),
         "embeddings": (VECTORS, "vec_id bigint, embedding array<float>, label int"),
-        "pages": (PAGES, "page_id bigint, url string"),
+        "pages": ([(*row, "<p>text") for row in PAGES], "page_id bigint, url string, html string"),
     }
     for name, (rows, schema) in tables.items():
         extra = [(*row, "extra", 1) for row in rows] if keep else []  # columns named like those that jobs make

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinstar.llm import class_model, embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join
+from clinstar.llm import class_model, embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join, url_templates
 from clinstar.llm.components import connected_components
 from clinstar.llm.words import find_words, slices
 
@@ -180,6 +180,19 @@ def test_groups_are_cut_only_where_no_shard_can_hold_them(spark):
         assert spread.iloc[-1] == most and spread.iloc[-2] == 1
 
 
+def test_bad_templates_are_blocked_and_their_siblings_are_not(spark):
+    # Made-up pages: /a/.../shop/<number> holds junk on one host, /a/.../news/<number> doesn't.
+    deep = "/".join("abcdefgh")
+    junk, prose = "<script>var x='***'</script><p>Buy### now*** $$$", "<p style='a'>Plain words &amp; more</p><!-- ### -->"
+    rows = [(i, f"http://shop.org/{deep}/shop/{i}", junk if i % 10 else prose) for i in range(60)]
+    rows += [(100 + i, f"http://shop.org/{deep}/news/{i}", prose) for i in range(60)]
+    rows += [(200, f"http://shop.org/{deep}/shop/new", None), (201, "http://other.org/shop/1", junk), (202, None, None), (203, f"http://shop.org/{deep}/shop/1", "")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = url_templates.judge(pages, [("allow", "shop.org", f"/{deep}/shop/7")], url_templates.is_junk(F.col("html"))).collect()
+    allowed = {7, *range(100, 160), 201, 202}
+    assert {r.page_id: r.verdict for r in found} == {i: "allow" if i in allowed else "block" for i, _, _ in rows}
+
+
 def test_full_shards_exchange_groups():
     held, cut = sharding.balance({3: [1, 1], 2: [2, 1]}, [6, 6])
     assert not cut and sorted([{n: k for n, k in own.items() if k} for own in held], key=str) == [{2: 3}, {3: 2}]
