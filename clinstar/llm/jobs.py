@@ -69,13 +69,14 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizers: str | No
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents in 40 shards of even row counts; equal texts share a shard wherever they fit."""
+    """Documents in 40 shards of even row counts; equal texts and near copies share a shard wherever they fit."""
     text = F.coalesce("text", F.lit(""))
-    documents = _table(spark, source_dir, "documents").select(
+    documents = sharding.with_links(_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         (F.octet_length(text) + 16).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
+        "links",
     )
     placed = sharding.even_shards(documents, ["size", "text_hash"], SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -1,8 +1,12 @@
 """Balanced shards by label propagation: linked documents move together, shard sizes stay even.
 
-Documents are linked by a shared group value, such as a hash of equal texts.  All start in shards by
-hash.  All members of a group are linked with each other, so they agree at once on the shard that holds
-most of them.  What is left is the balance.  Groups are admitted from large to small.  One that finds no
+Documents with an equal group value, such as a hash of equal texts, form a group and move as one.  Groups
+are linked where they share a link value, such as a hash that near copies are likely to have in common.  All
+start in shards by hash.  Round by round, each link value finds the shard that holds most of its documents,
+and each group asks for the shard that its links favour.  As many requests are granted as the shards have
+room for, counting what leaves them.  This ends when a round cuts no fewer links.
+
+What is left is the exact balance.  Groups are admitted from large to small.  One that finds no
 room in its shard goes to another that holds it whole.  If there is none, two shards exchange groups to
 make room.  Only a group that still fits nowhere is cut, into as few shards as have room for it.  Documents
 without links then fill the shards to exactly even sizes.
@@ -13,12 +17,83 @@ shard.  There are fewer different sizes than the square root of twice the number
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinstar.llm.words import find_words, hash_runs, hash_words, mix, signed, slices
 from clinstar.sources.shared import keep
 
+LINKS, LINK_WORDS = 3, 5
+
+
+def with_links(documents: DataFrame) -> DataFrame:
+    """Add ``links`` to each row: the least hashes of its ``text``'s five-word runs under three orders.
+
+    Two texts share each of them with a probability of their Jaccard similarity.  A text without words has none.
+    """
+    columns = documents.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(columns.index("text"))):
+                words = find_words(part)
+                runs, first = hash_runs(hash_words(part, words), words, LINK_WORDS)
+                full = np.diff(first) > 0
+                starts = first[:-1][full]
+                least = [np.minimum.reduceat(mix(runs + np.uint64(order)), starts) for order in range(LINKS)] if len(starts) else [runs]
+                offsets = np.concatenate([[0], np.cumsum(full * LINKS)])
+                links = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signed(np.stack(least, 1).ravel())))
+                yield pa.RecordBatch.from_arrays([*batch.slice(part.first, len(part)).columns, links], names=[*columns, "links"])
+
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return documents.mapInArrow(run, f"{kinds}, links array<bigint>")
+
+
+def _granted(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """The share of requests that each shard can grant; ``flows`` has the rows that ask to go from one to another."""
+    asking, share = flows.sum(0), np.ones(len(room))
+    for _ in range(len(room)):  # what leaves a shard makes room there
+        share = np.clip((room + flows @ share) / np.maximum(asking, 1), 0, 1)
+    return share
+
+
+def propagate(groups: DataFrame, links: DataFrame, shares: list[int]) -> DataFrame:
+    """Move linked groups (_group, n, home) towards each other's shards until no fewer links are cut.
+
+    ``links`` has _group and link.  ``shares`` is the number of rows that each shard can take.
+    """
+    least, rounds = None, 0
+    granted = F.array(*[F.lit(1.0)] * len(shares))
+    while True:
+        votes = links.join(groups, "_group").groupBy("link", "home").agg(F.sum("n").alias("n"))
+        # Where a link has documents in shards that were full, they gather in another one; ties go to any shard.
+        order = F.struct(F.element_at(granted, F.col("home") + 1) > 0.5, "n", F.xxhash64("link", "home"), "home")
+        favourites = votes.groupBy("link").agg(F.max(order).alias("best"), (F.sum("n") - F.max("n")).alias("cut"))
+        favourites = keep(favourites.select("link", F.col("best.home").alias("shard"), F.col("best.n").alias("held"), "cut"))
+        cut = favourites.agg(F.sum("cut")).first()[0] or 0
+        if least is not None and cut >= least:
+            return best
+        if not cut:
+            return groups
+        least, best = cut, groups
+        asked = links.join(favourites, "link").groupBy("_group", "shard").agg(F.sum("held").alias("held"))
+        asked = asked.groupBy("_group").agg(F.max_by("shard", F.struct("held", "shard")).alias("shard"))
+        asked = keep(groups.join(asked, "_group", "left").withColumn("shard", F.coalesce("shard", "home")))
+        flows = np.zeros((len(shares), len(shares)))
+        for home, shard, n in asked.groupBy("home", "shard").agg(F.sum("n")).collect():
+            flows[home, shard] = n
+        room = np.array(shares) - flows.sum(1)
+        np.fill_diagonal(flows, 0)
+        granted = F.array(*[F.lit(float(x)) for x in _granted(flows, room)])
+        draw = F.pmod(F.xxhash64("_group", F.lit(rounds)), F.lit(1_000_000)) / 1_000_000
+        moved = F.when(draw < F.element_at(granted, F.col("shard") + 1), F.col("shard")).otherwise(F.col("home"))
+        groups = keep(asked.select("_group", "n", moved.alias("home")))
+        rounds += 1
+
 
 def _exchange(held: list[dict[int, int]], room: list[int], n: int) -> bool:
     """Exchange one group each between two shards so that one of them gets room for ``n`` rows, if any can."""
@@ -111,13 +186,18 @@ def _numbered(rows: DataFrame, by: list[str], then: list) -> DataFrame:
     return order.withColumn("at", F.col("_at") + F.col("_base")).drop("_part", "_at", "_base")
 
 
-def _gather(rows: DataFrame, shares: list[int]) -> DataFrame:
+def _gather(rows: DataFrame, links: DataFrame, shares: list[int]) -> DataFrame:
     """Add ``_shard`` and ``_linked`` to ``rows`` (_row, _group, _start): linked rows gather, others stay."""
     spark = rows.sparkSession
     # A group is handled as one part per starting shard, so that no task has all rows of a large one.
     parts = keep(rows.groupBy("_group", "_start").agg(F.count("*").alias("n")))
     most = F.max_by("_start", F.struct("n", F.xxhash64("_group", "_start")))
-    groups = keep(parts.groupBy("_group").agg(F.sum("n").alias("n"), most.alias("home")).where("n > 1"))
+    groups = parts.groupBy("_group").agg(F.sum("n").alias("n"), most.alias("home"))
+    partners = links.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
+    links = keep(links.join(partners, "link"))
+    linked = links.select("_group").distinct().withColumn("linked", F.lit(True))
+    groups = keep(groups.join(linked, "_group", "left").where("n > 1 or linked").drop("linked"))
+    groups = propagate(groups, links, shares)
     homes: dict[int, list[int]] = {}
     for home, n, count in groups.groupBy("home", "n").count().collect():
         homes.setdefault(n, [0] * len(shares))[home] = count
@@ -145,8 +225,9 @@ def _gather(rows: DataFrame, shares: list[int]) -> DataFrame:
 def even_shards(documents: DataFrame, group: list[str], shards: int) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (its place there, from 0) to every row.
 
-    Shards differ by one row at most.  Rows with equal values in the ``group`` columns are linked; a
-    null counts as a value.  Repeated rows are placed one by one.
+    Shards differ by one row at most.  Rows with equal values in the ``group`` columns stay together where a
+    shard can hold them; a null counts as a value.  Rows that share a value in the array column ``links``, if
+    there is one, move towards each other.  Repeated rows are placed one by one.
     """
     key = F.xxhash64(*group)
     rows = keep(documents.withColumns({"_row": F.monotonically_increasing_id(), "_group": key}))
@@ -154,7 +235,9 @@ def even_shards(documents: DataFrame, group: list[str], shards: int) -> DataFram
     total = rows.count()
     shares = [total // shards + (shard < total % shards) for shard in range(shards)]
     # Number the rows of each shard, linked ones first.
-    order = _numbered(_gather(rows.select("_row", "_group", "_start"), shares), ["_shard"], [F.desc("_linked"), "_group", "_row"])
+    links = F.col("links") if "links" in documents.columns else F.array().cast("array<bigint>")
+    links = rows.select("_group", F.explode(links).alias("link")).distinct()
+    order = _numbered(_gather(rows.select("_row", "_group", "_start"), links, shares), ["_shard"], [F.desc("_linked"), "_group", "_row"])
     order = order.select("_row", "_shard", F.col("at").alias("_slot"))
 
     # Rows beyond a shard's even share move, in order, to the free slots of the others.

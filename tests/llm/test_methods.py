@@ -193,6 +193,25 @@ def test_bad_templates_are_blocked_and_their_siblings_are_not(spark):
     assert {r.page_id: r.verdict for r in found} == {i: "allow" if i in allowed else "block" for i, _, _ in rows}
 
 
+def test_near_copies_move_together(spark):
+    rng = random.Random(9)
+    texts = []
+    for family in range(300):
+        words = [f"w{rng.randrange(5_000)}" for _ in range(60)]
+        for _ in range(1 + family % 5):
+            words[rng.randrange(60)] = "changed"
+            texts.append((family, " ".join(words)))
+    rows = spark.createDataFrame([*texts, (-1, None), (-1, ""), texts[0]], "family int, text string")
+    placed = sharding.even_shards(sharding.with_links(rows), ["text"], 10).toPandas()
+    sizes = placed.groupby("shard").slot.agg(["count", "max", "nunique"])
+    assert sizes["count"].max() - sizes["count"].min() <= 1 and (sizes["max"] + 1 == sizes["nunique"]).all()
+
+    def cut(shards):  # pairs of one family in different shards
+        return sum((a != b) for _, own in shards.groupby(placed.family) for i, a in enumerate(own) for b in list(own)[:i])
+
+    assert cut(placed.shard) < 0.1 * cut(placed.text.fillna("").map(hash) % 10)
+
+
 def test_full_shards_exchange_groups():
     held, cut = sharding.balance({3: [1, 1], 2: [2, 1]}, [6, 6])
     assert not cut and sorted([{n: k for n, k in own.items() if k} for own in held], key=str) == [{2: 3}, {3: 2}]
