@@ -15,8 +15,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ CELLS, WIDTH = 20, 2.0
 MISSED = 1e-7
 SEED = 20_240
 BLOCK = 2_000
+PLACES = 5_000  # vectors in buckets that a batch compares, on average
 
 
 def table_count(similarity: float) -> int:
@@ -80,27 +81,50 @@ def _groups(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return least
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Lists of numbers as rows; shorter ones end with zeros."""
+    column = column.combine_chunks()
+    sizes = pc.list_value_length(column).to_numpy()
+    rows = np.zeros((len(sizes), sizes.max(initial=0)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = column.flatten().to_numpy()
+    return rows
+
+
 def _compare(similarity: float):
-    """Compare one or two blocks of a bucket; each pair counts only in the first table that it shares."""
+    """Compare the vectors of each bucket; each pair counts only in the first table that it shares."""
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(group["vector"].to_numpy()).astype(float)
+    def run(vectors: pa.Table, places: pa.Table) -> pa.Table:
+        vectors = vectors.sort_by("id")
+        places = places.sort_by([("bucket", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        x = _matrix(vectors["vector"])
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        keys, ids = np.stack(group["keys"].to_numpy()), group["id"].to_numpy()
-        copies, own = group["copies"].to_numpy(), group["own"].to_numpy()
-        table = int(np.flatnonzero((keys == group["bucket"].iloc[0]).all(0))[0])
-        one_block = group["low"].iloc[0] == group["high"].iloc[0]
-        near = np.empty((len(x), len(x)), bool)
-        links = np.zeros(len(x), np.int64)
-        for start in range(0, len(x), 250):
-            part = slice(start, start + 250)
-            near[part] = x[part] @ x.T >= similarity
-            count = near[part] & (one_block | (own[part, None] != own))
-            for earlier in range(table):
-                count &= keys[part, earlier, None] != keys[:, earlier]
-            count[np.arange(len(count)), np.arange(start, start + len(count))] = False
-            links[part] = count @ copies
-        return pd.DataFrame({"id": ids, "links": links, "least": _groups(near, ids)})
+        keys = vectors["keys"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+        ids, copies = vectors["id"].to_numpy(), vectors["copies"].to_numpy()
+        bucket, low, high, own = (places[c].to_numpy() for c in ("bucket", "low", "high", "own"))
+        row = np.searchsorted(ids, places["id"].to_numpy())
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (np.diff(bucket) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
+        edges = np.flatnonzero(new)
+        found = [(ids[:0], copies[:0], ids[:0])]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            at, blocks = row[a:b], own[a:b]
+            table = int(np.flatnonzero((keys[at] == bucket[a]).all(0))[0])
+            near = np.empty((len(at), len(at)), bool)
+            for start in range(0, len(at), 250):
+                part = slice(start, start + 250)
+                near[part] = x[at[part]] @ x[at].T >= similarity
+                near[part] &= (low[a] == high[a]) | (blocks[part, None] != blocks)
+                for earlier in range(table):
+                    if not near[part].any():
+                        break
+                    near[part] &= keys[at[part], earlier, None] != keys[at, earlier]
+            np.fill_diagonal(near, False)
+            linked = np.flatnonzero(near.any(1))
+            if len(linked):
+                near = near[linked][:, linked]
+                at = at[linked]
+                found.append((ids[at], near @ copies[at], _groups(near, ids[at])))
+        return pa.table(dict(zip(("id", "links", "least"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     return run
 
@@ -133,16 +157,24 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.98) -> DataFram
     keyed = keep(_buckets(members.select("id", "label", "vector"), table_count(similarity)))
 
     placed = keyed.select("id", F.explode("keys").alias("bucket"))
-    busy = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    busy = busy.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    busy = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
+    busy = keep(busy.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
+    batches = 1 + (busy.agg(F.sum("n")).first()[0] or 0) // PLACES
     pairs = (
         placed.join(busy, "bucket")
         .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    full = pairs.join(members.drop("label"), "id").join(keyed, "id")
-    found = keep(full.groupBy("bucket", "low", "high").applyInPandas(_compare(similarity), "id bigint, links bigint, least bigint"))
+    # Near vectors share many buckets, mostly with one smallest id: such buckets are compared in one batch,
+    # to which each vector goes once.  Pairs of blocks of a large bucket are batches of their own.
+    small = F.pmod(F.xxhash64("leader"), F.lit(batches))
+    batch = F.when(F.col("blocks") == 1, small).otherwise(F.xxhash64("bucket", "low", "high"))
+    pairs = keep(pairs.select(batch.alias("batch"), "id", "bucket", "own", "low", "high"))
+    full = pairs.select("batch", "id").distinct().join(members.drop("label"), "id").join(keyed, "id")
+    full = full.select(*[F.col(c).alias(c) for c in full.columns])  # new columns, since both sides come from one table
+    found = full.groupBy("batch").cogroup(pairs.groupBy("batch")).applyInArrow(_compare(similarity), "id bigint, links bigint, least bigint")
+    found = keep(found)
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = distinct.select("id", "first").join(connected_components(found.select("id", "least")).withColumnRenamed("node", "id"), "id", "left")

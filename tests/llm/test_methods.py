@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from clinstar.llm import class_model, embedding_duplicates, jobs, language_spans, packing, piece_encoding, sharding, similarity_join, url_templates
@@ -232,6 +233,30 @@ def test_pairs_at_the_wanted_cosine_share_a_bucket(spark):
     assert not (keys[0] == keys[1])[:, :40].any(1).all()  # 40 tables are too few
 
 
+@pytest.mark.parametrize("block", [2_000, 20])
+def test_links_between_vectors_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", block)
+    monkeypatch.setattr(embedding_duplicates, "PLACES", 500)
+    rng = np.random.default_rng(11)
+    rows = []
+    for size, spread in ((40, 0.12), (60, 0.08), (30, 0.1)):
+        centre = rng.normal(size=32)
+        rows += [(len(rows) + i, (centre + rng.normal(size=32) * spread).tolist(), i % 2) for i in range(size)]
+    rows += [(500 + i, v, label) for i, (_, v, label) in enumerate(rows[:9])] + [(600, [1.0, 2.0], 0), (601, [2.0, 4.0], 0)]
+    found = embedding_duplicates.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.98)
+
+    def near(a, b):
+        x, y = np.array(a[1]), np.array(b[1])
+        return a[0] != b[0] and a[2] == b[2] and len(x) == len(y) and x @ y / math.sqrt((x @ x) * (y @ y)) >= 0.98
+
+    links = {a[0]: {b[0] for b in rows if near(a, b)} for a in rows}
+    least = {i: i for i in links}
+    for _ in rows:
+        least = {i: min([least[i], *(least[j] for j in links[i])]) for i in links}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (len(links[i]), least[i]) for i in links}
+    assert 3 < len(set(least.values())) < len(rows) - 20
+
+
 def test_words_find_their_language_among_200():
     scores = np.zeros((6, 200), np.float32)
     scores[:3, 150] = scores[3:, 199] = 9
