@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clinstar.operators import audits, cleaning, lineage, profiling, reports, requests, star
 from clinstar.schema import SELECTABLE_ATTRIBUTES, TRIAL_STAR
 from clinstar.sources.registry import read_report_requests, read_trial_export
+from clinstar.sources.shared import keep
 
 
 def staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +248,8 @@ def sponsor_activity_periods(spark: SparkSession, source_dir: str, longest_gap:
 # -- audits -----------------------------------------------------------------------
 
 def _star_parts(spark: SparkSession, source_dir: str):
-    stg = staging(spark, source_dir)
+    """Fact, dimensions and calendar over one staged table, so that the export is read and deduplicated once."""
+    stg = keep(staging(spark, source_dir))
     dims = star.build_dimensions(stg)
     return star.build_fact(stg), dims, calendar(spark)
 
