@@ -154,15 +154,16 @@ def place(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(pieces: DataFrame, length: int = SEQUENCE, block: int = BLOCK) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``length`` ids.
 
-    Sequences are filled without gaps from 0.  Repeated rows are packed one by one.
+    Sequences are filled without gaps from 0.  Repeated rows are packed one by one.  Columns of ``pieces``
+    that are called ``sequence_id`` or ``offset`` are replaced.
     """
-    rows = keep(pieces.withColumn("row", F.monotonically_increasing_id()))
+    rows = keep(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     blocks = max(1, -(-rows.count() // block))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = place(group["length"].tolist(), length)
-        return pd.DataFrame({"row": group["row"], "sequence_id": sequence * blocks + group["block"].iloc[0], "offset": offset})
+        return pd.DataFrame({"_row": group["_row"], "sequence_id": sequence * blocks + group["block"].iloc[0], "offset": offset})
 
-    dealt = rows.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"))
-    placed = dealt.groupBy("block").applyInPandas(run, "row bigint, sequence_id bigint, offset bigint")
-    return rows.join(placed, "row").drop("row")
+    dealt = rows.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(blocks)).alias("block"))
+    placed = dealt.groupBy("block").applyInPandas(run, "_row bigint, sequence_id bigint, offset bigint")
+    return rows.join(placed, "_row").drop("_row")

@@ -227,8 +227,10 @@ def even_shards(documents: DataFrame, group: list[str], shards: int) -> DataFram
 
     Shards differ by one row at most.  Rows with equal values in the ``group`` columns stay together where a
     shard can hold them; a null counts as a value.  Rows that share a value in the array column ``links``, if
-    there is one, move towards each other.  Repeated rows are placed one by one.
+    there is one, move towards each other.  Repeated rows are placed one by one.  Columns of ``documents``
+    that are called ``shard`` or ``slot`` are replaced.
     """
+    documents = documents.drop("shard", "slot")
     key = F.xxhash64(*group)
     rows = keep(documents.withColumns({"_row": F.monotonically_increasing_id(), "_group": key}))
     rows = rows.withColumn("_start", F.pmod(F.xxhash64("_row"), F.lit(shards)).cast("int"))

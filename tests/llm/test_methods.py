@@ -213,6 +213,14 @@ def test_near_copies_move_together(spark):
     assert cut(placed.shard) < 0.1 * cut(placed.text.fillna("").map(hash) % 10)
 
 
+def test_results_replace_columns_of_their_name_and_keep_others(spark):
+    rows = spark.createDataFrame([(i, 5, "mine", 7) for i in range(9)], "row int, length int, slot string, offset int")
+    packed = packing.pack(rows, 10).collect()
+    assert sorted(r.row for r in packed) == list(range(9)) and sorted(r.offset for r in packed) == [0] * 5 + [5] * 4
+    placed = sharding.even_shards(rows, ["row"], 3)
+    assert placed.columns == ["row", "length", "offset", "shard", "slot"] and sorted(r.slot for r in placed.collect()) == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+
+
 def test_full_shards_exchange_groups():
     held, cut = sharding.balance({3: [1, 1], 2: [2, 1]}, [6, 6])
     assert not cut and sorted([{n: k for n, k in own.items() if k} for own in held], key=str) == [{2: 3}, {3: 2}]
