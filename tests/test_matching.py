@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clinstar.operators import approximate, families, organizations, similarity
 
 
@@ -20,6 +24,23 @@ def test_a_pair_of_ids_comes_once(spark):
     assert [tuple(r) for r in got.collect()] == [(5, 9, 1.0)]
 
 
+def test_few_titles_meet_by_chance(spark):
+    """Titles made up of common words: only similar ones may become candidates in numbers."""
+    dice = random.Random(7)
+    titles = [frozenset(dice.sample(range(120), 20)) for _ in range(1_500)]
+    titles += [t - {min(t)} | {999} for t in titles[:40]] + [t - {max(t)} for t in titles[20:60]]
+    similar = {(i, j) for (i, a), (j, b) in itertools.combinations(enumerate(titles), 2) if 5 * len(a & b) >= 4 * len(a | b)}
+    rows = spark.createDataFrame([(i, " ".join(f"w{w}" for w in t)) for i, t in enumerate(titles)], "source_id bigint, full_title string")
+    assert {(r.a_id, r.b_id) for r in similarity.near_duplicates(rows).collect()} == similar and len(similar) >= 80
+
+    found = Counter(w for t in titles for w in t)
+    ordered = [sorted((found[w], w) for w in t) for t in titles]
+    sets = spark.createDataFrame([([w for _, w in o], [n for n, _ in o]) for o in ordered], "words array<bigint>, found array<int>")
+    keys = sets.select(F.explode(similarity.shared_word_keys(F.col("words"), F.col("found"), F.lit(len(titles)))).alias("k"))
+    sizes = [r["count"] for r in keys.groupBy("k.key").count().collect()]
+    assert sum(n * (n - 1) // 2 for n in sizes) < len(titles) ** 2 / 10
+
+
 def test_frequent_labels_fill_up_with_equally_frequent_ones(spark):
     labels = spark.range(20_000).selectExpr("cast(id as string) as name")
     rows = approximate.approx_top_k(labels, "name", 10).collect()
