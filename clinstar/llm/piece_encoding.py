@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 BYTE_COST = 20.0
-REMEMBERED = 700_000  # words whose ids a task keeps
+REMEMBERED = 200_000  # words whose ids a task keeps
 TEXTS = 1_000  # texts handled together
-SHORT, TOGETHER = 64, 50_000  # so many words of up to SHORT characters are searched side by side
+SHORT, TOGETHER = 64, 10_000  # so many words of up to SHORT characters are searched side by side
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
