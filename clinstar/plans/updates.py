@@ -68,7 +68,10 @@ class IncrementalStar:
         """Load the first export as ``load_batch = -1`` (replacing any earlier attempt)."""
         if self.initialized():
             return
-        stg = cleaning.stage_trials(raw)
+        # Staged once: every table below reads the stored rows.
+        self.wh.overwrite(cleaning.stage_trials(raw), "stg", TRIAL_STAR.staging_name)
+        stg = self.wh.read("stg", TRIAL_STAR.staging_name)
+        self.before_first_load(stg)
         for d in TRIAL_STAR.dimensions:
             dim = star.build_dimension(stg, d).withColumn("load_batch", F.lit(INITIAL_LOAD).cast("bigint"))
             self.wh.overwrite(dim, "core", d.name, partition_by=["load_batch"])
@@ -78,6 +81,9 @@ class IncrementalStar:
             self.wh.path("core", "_initial_done")
         )
 
+    def before_first_load(self, stg: DataFrame) -> None:
+        """What else a star keeps of the first export's staged rows."""
+
     def first_fact(self, stg: DataFrame) -> DataFrame:
         return star.build_fact(stg)
 
@@ -133,11 +139,9 @@ class CountedStar(IncrementalStar):
         counts = values.groupBy(*values.columns).agg(F.count("*").alias("trials"))
         self.wh.overwrite_partitions(counts, "core", self.COUNTS, ["load_batch"])
 
-    def initialize(self, raw: DataFrame) -> None:
-        if not self.initialized():
-            first = cleaning.stage_trials(raw).withColumn("load_batch", F.lit(INITIAL_LOAD).cast("bigint"))
-            self._add_counts(star.trial_view(first, keep=["load_batch"]))
-        super().initialize(raw)
+    def before_first_load(self, stg: DataFrame) -> None:
+        first = stg.withColumn("load_batch", F.lit(INITIAL_LOAD).cast("bigint"))
+        self._add_counts(star.trial_view(first, keep=["load_batch"]))
 
     def apply(self, batches: DataFrame, order_cols: Sequence[str] = EXPORT_ORDER) -> None:
         staged = cleaning.stage_batches(self.pending(batches), UPDATE_META_COLUMNS)

@@ -96,6 +96,17 @@ def test_totals_equal_a_recount_after_every_batch(spark, tiny_dir, tmp_path, mon
     assert ok, why
 
 
+def test_the_first_export_is_staged_once(spark, tiny_dir, tmp_path, monkeypatch):
+    raw, calls, stage = read_trial_export(spark, tiny_dir), [], cleaning.stage_trials
+    monkeypatch.setattr(cleaning, "stage_trials", lambda rows: calls.append(rows) or stage(rows))
+    counted = updates.CountedStar(spark, str(tmp_path))
+    counted.initialize(raw)
+    stored = counted.wh.read("stg", TRIAL_STAR.staging_name)
+    ok, why = same_rows(spark_rows(stored), spark_rows(stage(raw)))
+    assert ok and len(calls) == 1, why
+    assert "stg_trials" not in {f.split("/")[-2] for f in counted.fact().inputFiles()}
+
+
 def _shares(rows, attribute):
     return {v: n / len(rows) for v, n in Counter(r[attribute] for r in rows).items()}
 
