@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 BYTE_COST = 20.0
-REMEMBERED = 400_000  # words whose ids a task keeps
-TEXTS = 1_000  # texts handled together
+REMEMBERED = 150_000  # a task keeps the ids of this many words twice: those met lately, and those met before them
+TEXTS = 200  # texts handled together
 SHORT, TOGETHER = 64, 10_000  # so many words of up to SHORT characters are searched side by side
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,7 +105,8 @@ def _path(last: list[tuple[int, list[int]]], end: int) -> list[int]:
 class WordEncoder:
     """Encodes many words at once: :func:`stream_encode` for all of them, one character at a time.
 
-    Long words, and words that need byte pieces, go through :func:`stream_encode` itself.
+    Words may have spaces for U+2581.  Long words, and words that need byte pieces, go through
+    :func:`stream_encode` itself.
     """
 
     def __init__(self, pieces: Pieces):
@@ -127,11 +128,11 @@ class WordEncoder:
         words = sorted(words, key=len, reverse=True)
         for start in range(0, len(words), TOGETHER):
             part = words[start : start + TOGETHER]
-            points = np.frombuffer("".join(part).encode("utf-32-le"), np.uint32)
+            points = np.frombuffer("".join(part).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
             sizes = np.array([len(word) for word in part])
             fits = np.logical_and.reduceat(self.single[points], np.cumsum(sizes) - sizes) & (sizes <= SHORT)
             for row in np.flatnonzero(~fits):
-                yield part[row], np.array(list(stream_encode(part[row], self.pieces)), "<i4").tobytes()
+                yield part[row], np.array(list(stream_encode(part[row].replace(" ", SPACE), self.pieces)), "<i4").tobytes()
             if fits.any():
                 yield from zip([part[row] for row in np.flatnonzero(fits)], self._search(points[np.repeat(fits, sizes)], sizes[fits]), strict=True)
 
@@ -149,12 +150,12 @@ class WordEncoder:
             begun = self.codes[place] == code
             at, code, place = at[begun], code[begun], place[begun]
             ids[size, at], costs[size, at] = self.ids[place], self.costs[place]
-        best = np.full((int(sizes[0]) + longest + 1, len(sizes)), np.inf)
+        best = np.full((int(sizes[0]) + 1, len(sizes)), np.inf)
         step = np.zeros(best.shape, np.int8)
         best[0] = 0
         for begin in range(int(sizes[0])):
-            words = int(np.searchsorted(-sizes, -begin, "left"))
-            for size in range(1, longest + 1):
+            for size in range(1, min(longest, int(sizes[0]) - begin) + 1):
+                words = int(np.searchsorted(-sizes, -begin - size, "right"))  # those long enough for such a piece
                 cost = best[begin, :words] + costs[size, starts[:words] + begin]
                 better = cost < best[begin + size, :words]
                 best[begin + size, :words][better] = cost[better]
@@ -172,6 +173,31 @@ class WordEncoder:
         return [joined[cuts[row - 1] : cuts[row]] for row in range(len(sizes))]
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that what is made from them stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
+def encode_batches(batches: Iterable[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """Add ``ids`` to rows with a ``text``; see :func:`encode`."""
+    words = re.compile(" *[^ \n]+| +|\n")  # plain spaces, since most words take a third less memory without U+2581
+    encoder, known, before = WordEncoder(pieces), {}, {}
+    for batch in _slices(batches):
+        if len(known) > REMEMBERED:
+            known, before = {}, known
+        texts = [words.findall(" " + text.replace(SPACE, " ")) if text else [] for text in batch.column("text").to_pylist()]
+        new = set().union(*texts).difference(known)
+        unseen = new.difference(before)
+        known.update((word, before[word]) for word in new - unseen)
+        known.update(encoder(list(unseen)))
+        found = [b"".join(map(known.__getitem__, parts)) for parts in texts]
+        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")), mask=batch.column("text").is_null())
+        yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+
+
 def encode(documents: DataFrame, model: str) -> DataFrame:
     """Add ``ids``, the encoding of each row's whole ``text``; null for a null text, [] for an empty one.
 
@@ -182,38 +208,24 @@ def encode(documents: DataFrame, model: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(read_pieces(model))
     if any(SPACE in piece.lstrip(SPACE) for piece in shared.value.costs):
         raise ValueError(f"{model} has pieces that cross words")
-    words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
     documents = documents.drop("ids")
+    schema = documents.withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return documents.mapInArrow(lambda batches: encode_batches(batches, shared.value), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = WordEncoder(shared.value), {}
-        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, whole.num_rows, TEXTS)):
-            if len(known) > REMEMBERED:
-                known.clear()
-            texts = [words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in batch.column("text").to_pylist()]
-            known.update(encoder(list(set().union(*texts).difference(known))))
-            found = [b"".join(map(known.__getitem__, parts)) for parts in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")), mask=batch.column("text").is_null())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
-    schema = documents.withColumn("ids", F.lit(None).cast("array<int>")).schema
-    return documents.mapInArrow(run, schema)
+def decode_batches(batches: Iterable[pa.RecordBatch], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Add ``decoded`` to rows with ``ids``; ``texts`` has the text of each piece."""
+    for batch in _slices(batches):
+        found = []
+        for ids in batch.column("ids"):
+            numbers = ids.values.to_numpy().tolist() if ids.is_valid else None
+            found.append(None if numbers is None else b"".join(map(texts.__getitem__, numbers))[1:].decode("utf-8", "replace"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "decoded"])
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids`` (null for null); invalid bytes become U+FFFD."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_pieces(model).texts)
     encoded = encoded.drop("decoded")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = shared.value
-        for batch in batches:
-            found = []
-            for ids in batch.column("ids"):
-                numbers = ids.values.to_numpy().tolist() if ids.is_valid else None
-                found.append(None if numbers is None else b"".join(map(texts.__getitem__, numbers))[1:].decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "decoded"])
-
     schema = encoded.withColumn("decoded", F.lit(None).cast("string")).schema
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(lambda batches: decode_batches(batches, shared.value), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
@@ -73,6 +74,39 @@ def test_streaming_search_finds_the_cheapest_cut():
         assert together[word] == np.array(ids, "<i4").tobytes()
 
 
+def test_encoding_memory_does_not_grow_with_the_batch():
+    pieces = piece_encoding.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeinorst", k=7)) for _ in range(500)]
+
+    def peaks(rows):
+        texts = pa.record_batch([pa.array([" ".join(rng.choices(words, k=200)) for _ in range(rows)])], ["text"])
+        encoded = pa.Table.from_batches(piece_encoding.encode_batches([texts], pieces)).combine_chunks().to_batches()[0]
+        found = []
+        for batch, work, model in ((texts, piece_encoding.encode_batches, pieces), (encoded, piece_encoding.decode_batches, pieces.texts)):
+            made = work([batch.slice(0, 1), batch], model)
+            next(made)  # what is set up once doesn't count
+            tracemalloc.start()
+            assert sum(part.num_rows for part in made) == rows
+            found.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return found
+
+    for few, many in zip(peaks(600), peaks(3_000), strict=True):
+        assert many < 1.5 * few
+
+
+def test_words_keep_their_ids_when_others_are_forgotten(monkeypatch):
+    pieces = piece_encoding.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [f"the word{i % 7} x{i}\n  the▁end " for i in range(60)] + [None, ""]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    expected = [row for part in piece_encoding.encode_batches([batch], pieces) for row in part.column("ids").to_pylist()]
+    monkeypatch.setattr(piece_encoding, "REMEMBERED", 10)
+    monkeypatch.setattr(piece_encoding, "TEXTS", 3)
+    assert [row for part in piece_encoding.encode_batches([batch], pieces) for row in part.column("ids").to_pylist()] == expected
+    assert expected[-2:] == [None, []]
+
+
 def test_exchange_separates_words_of_two_languages():
     bigrams = np.kron(np.eye(2), np.full((6, 6), 20.0)) + 1
     of = class_model.exchange_classes(bigrams, 2)
